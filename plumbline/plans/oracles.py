@@ -1,0 +1,3 @@
+"""Reference SQL for DuckDB over the raw tables, one constant per check."""
+
+ORACLE_SQL: dict[str, str] = {}
