@@ -6,16 +6,23 @@ counts. The pairs are combined map-side, so each task ships at most one row
 per distinct value of each column it saw.
 
 The approximate operators bound their memory by construction: HyperLogLog++
-sketches for distinct counts, Greenwald-Khanna summaries for quantiles and a
+sketches per hash bucket for distinct counts, Greenwald-Khanna summaries for quantiles and a
 frequent-items summary (at most 1/support candidates) for heavy keys.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Hash buckets of the distinct-count sketch, and the coarsest sketch a bucket
+# may use (HyperLogLog++ is least reliable at large relative errors).
+SKETCH_BUCKETS = 64
+MAX_BUCKET_RSD = 0.05
+
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: ``table_name, column_name, rows, nulls, distinct_values,
@@ -72,12 +79,30 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def approx_distinct(df: DataFrame, c: str, rsd: float) -> DataFrame:
-    """``rows`` (exact) and ``estimate`` of distinct non-NULL values of ``c``."""
-    return df.agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count(F.col(c)).cast("bigint").alias("keyed_rows"),
-        F.approx_count_distinct(F.col(c), rsd).cast("double").alias("estimate"),
+def approx_distinct(df: DataFrame, c: str, rsd: float, buckets: int = SKETCH_BUCKETS) -> DataFrame:
+    """``rows``, ``keyed_rows`` (exact) and ``estimate`` of distinct non-NULL values of ``c``.
+
+    The values are split into ``buckets`` disjoint sets by a hash of the
+    value, each set gets its own HyperLogLog++ sketch, and the estimates are
+    summed. Errors of the per-bucket sketches are independent, so a
+    per-bucket relative error of ``rsd * sqrt(buckets)`` gives the sum the
+    requested ``rsd``, with sketches about ``buckets`` times smaller than
+    one sketch of that accuracy. Small sketches keep each task's partial
+    aggregate cheap to update and ship, and the final merge is spread over
+    one group per bucket instead of landing on a single task.
+    """
+    per_bucket = min(rsd * math.sqrt(buckets), MAX_BUCKET_RSD)
+    v = F.col(c)
+    bucket = F.when(v.isNotNull(), F.pmod(F.xxhash64(v), F.lit(buckets)))
+    parts = df.groupBy(bucket.alias("__b")).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.count(v).alias("__keyed"),
+        F.approx_count_distinct(v, per_bucket).alias("__est"),
+    )
+    return parts.agg(
+        F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("__keyed"), F.lit(0)).cast("bigint").alias("keyed_rows"),
+        F.coalesce(F.sum("__est"), F.lit(0)).cast("double").alias("estimate"),
     )
 
 

@@ -112,46 +112,94 @@ def stream_status_counts_by_hour(spark: SparkSession, root: str, source: str | N
     return latest_rows(log, ["window_start", "item_status"], ["window_start", "item_status", "count"])
 
 
+def _hourly_line_counts(lines: DataFrame, watermark: str | None) -> DataFrame:
+    """Line rows per tumbling window of loading time, optionally behind a watermark."""
+    # Watermarks need a zoned timestamp; the session zone is UTC, so the
+    # cast keeps wall-clock values and the bounds are cast back unchanged.
+    ev = lines.withColumn("__event", F.col("loaded_at").cast("timestamp"))
+    if watermark is not None:
+        ev = ev.withWatermark("__event", watermark)
+    return ev.groupBy(F.window("__event", WINDOW).alias("w")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows")
+    ).select(
+        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        "rows",
+    )
+
+
+def _watermark(progress) -> str | None:
+    ev = _field(progress, "eventTime") or {}
+    return ev.get("watermark") if isinstance(ev, dict) else getattr(ev, "watermark", None)
+
+
 def stream_late_line_drops(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
     """Hourly line counts closed at a watermark, with the rows dropped as too late.
 
-    Windows are emitted once the watermark (latest landing time seen minus
-    one day) passes their end; rows that land behind the watermark are
-    dropped by Spark and counted from the query's progress reports. Output:
-    ``window_start, window_end, rows`` per closed window, and one row with
-    NULL window bounds whose ``rows`` is the number of dropped late rows.
+    Two streaming aggregations read the same landing folder. The first keeps
+    hourly windows behind a watermark (latest landing time seen minus one
+    day) and emits each window once the watermark passes its end; Spark
+    drops rows that arrive for a window it has already closed. The second
+    counts every row per window with no watermark. For each closed window,
+    the difference of the two is exactly the number of its rows dropped as
+    late (the drop counter of Spark's progress reports counts pre-aggregated
+    rows, not input rows, so it cannot give this number).
+
+    Output: one row per closed window (end at or before the watermark):
+    ``window_start, window_end, rows`` counted in the window when it closed,
+    ``late_rows`` of the window that arrived after it closed and were dropped.
     """
     out, ckpt = _dirs(spark, "stream_late_line_drops", root)
-    src = read_stream(spark, source or table_path(root, "order_lines"), ORDER_LINES)
-    # Watermarks need a zoned timestamp; the session zone is UTC, so the
-    # cast keeps wall-clock values and the bounds are cast back unchanged.
-    counts = (
-        src.withColumn("__event", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("__event", LATE_WATERMARK)
-        .groupBy(F.window("__event", WINDOW).alias("w"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-            "rows",
+    path = source or table_path(root, "order_lines")
+    closed_path, all_path, marks_path = (os.path.join(out, n) for n in ("closed", "all", "watermarks"))
+    progress = run(
+        _hourly_line_counts(read_stream(spark, path, ORDER_LINES), LATE_WATERMARK),
+        changelog_writer(closed_path),
+        os.path.join(ckpt, "closed"),
+        mode="append",
+    )
+    run(
+        _hourly_line_counts(read_stream(spark, path, ORDER_LINES), None),
+        changelog_writer(all_path),
+        os.path.join(ckpt, "all"),
+        mode="update",
+    )
+    # The watermark after the last batch, kept per batch so that a rerun
+    # without new files still knows which windows are closed.
+    marks = [(int(_field(p, "batchId")), _watermark(p)) for p in progress if _watermark(p)]
+    if marks:
+        batch, mark = marks[-1]
+        changelog_writer(marks_path)(
+            spark.createDataFrame([(mark,)], "watermark string").select(
+                F.to_timestamp("watermark").cast("timestamp_ntz").alias("watermark")
+            ),
+            batch,
         )
+    empty = spark.createDataFrame(
+        [], "window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, late_rows bigint"
     )
-    progress = run(counts, changelog_writer(os.path.join(out, "windows")), ckpt, mode="append")
-    dropped = sum(_dropped_rows(p) for p in progress)
-    drops_path = os.path.join(out, "drops")
-    batch = _field(progress[-1], "batchId") if progress else -1
-    changelog_writer(drops_path)(
-        spark.createDataFrame([(int(dropped),)], "dropped_rows bigint"), int(batch if batch is not None else -1)
+    all_log, marks_log = read_changelog(spark, all_path), read_changelog(spark, marks_path)
+    if all_log is None or marks_log is None:
+        return empty
+    counted = latest_rows(all_log, ["window_start"], ["window_start", "window_end", "rows"])
+    # One timestamp, read as a scalar.
+    mark = marks_log.agg(F.max("watermark")).first()[0]
+    closed_log = read_changelog(spark, closed_path)
+    closed = (
+        closed_log.select("window_start", F.col("rows").alias("__kept"))
+        if closed_log is not None
+        else spark.createDataFrame([], "window_start timestamp_ntz, __kept bigint")
     )
-    schema = "window_start timestamp_ntz, window_end timestamp_ntz, rows bigint"
-    log = read_changelog(spark, os.path.join(out, "windows"))
-    windows = log.select("window_start", "window_end", "rows") if log is not None else spark.createDataFrame([], schema)
-    drops = spark.read.parquet(drops_path).agg(F.sum("dropped_rows").cast("bigint").alias("rows")).select(
-        F.lit(None).cast("timestamp_ntz").alias("window_start"),
-        F.lit(None).cast("timestamp_ntz").alias("window_end"),
-        F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
+    return (
+        counted.where(F.col("window_end") <= F.lit(mark))
+        .join(closed, on="window_start", how="left")
+        .select(
+            "window_start",
+            "window_end",
+            F.coalesce(F.col("__kept"), F.lit(0)).cast("bigint").alias("rows"),
+            (F.col("rows") - F.coalesce(F.col("__kept"), F.lit(0))).cast("bigint").alias("late_rows"),
+        )
     )
-    return windows.unionByName(drops)
 
 
 def _field(obj, name: str):
@@ -159,11 +207,6 @@ def _field(obj, name: str):
     return obj.get(name) if isinstance(obj, dict) else getattr(obj, name, None)
 
 
-def _dropped_rows(progress) -> int:
-    ops = _field(progress, "stateOperators") or []
-    return sum(int(_field(op, "numRowsDroppedByWatermark") or 0) for op in ops)
-
-
 # ---------------------------------------------------------------- audit
 
 def _rule_totals(df: DataFrame, rule_list: list[rules.Rule]) -> DataFrame:
