@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from plumbline.session import checkpoint_root
 
-# Safety stop; pointer jumping converges long before this on real data.
-MAX_ROUNDS = 64
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: component = smallest node of the node's component.
 
@@ -30,31 +26,37 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    # The edge table is stored first, so building the edges (often the
+    # costliest step) runs once and the node list reads the stored copy.
+    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     all_nodes = (
         nodes.select("node")
         .unionByName(both.select(F.col("src").alias("node")))
         .distinct()
     )
     labels = all_nodes.select("node", F.col("node").alias("label")).checkpoint()
-    both = both.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    # Labels only ever decrease and are node ids, so the loop ends; it stops
+    # at the first round that changes no label.
+    changed = 1
+    while changed:
+        # Each node's own row carries its current label as ``__old``, so the
+        # grouped min also yields the previous label and the change flag
+        # needs no second join.
         via_edges = both.join(labels, both["src"] == labels["node"]).select(
-            both["dst"].alias("node"), labels["label"]
+            both["dst"].alias("node"), labels["label"], F.lit(None).cast(labels.schema["label"].dataType).alias("__old")
+        )
+        prop = (
+            via_edges.unionByName(labels.select("node", "label", F.col("label").alias("__old")))
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("__old").alias("__old"))
         )
-        prop = via_edges.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
         hop = prop.select(F.col("node").alias("__n"), F.col("label").alias("__l"))
         jumped = prop.join(hop, prop["label"] == hop["__n"], "left").select(
-            prop["node"], F.least(prop["label"], F.coalesce(hop["__l"], prop["label"])).alias("label")
-        )
-        nxt = jumped.checkpoint()
-        changed = (
-            nxt.join(labels.withColumnRenamed("label", "__old"), on="node")
-            .where(F.col("label") != F.col("__old"))
-            .limit(1)
-            .count()
+            prop["node"],
+            F.least(prop["label"], F.coalesce(hop["__l"], prop["label"])).alias("label"),
+            prop["__old"],
         )
-        labels = nxt
-        if changed == 0:
-            break
+        nxt = jumped.withColumn("__changed", F.col("label") != F.col("__old")).checkpoint()
+        changed = nxt.where(F.col("__changed")).limit(1).count()
+        labels = nxt.select("node", "label")
     return labels.select("node", F.col("label").alias("component"))

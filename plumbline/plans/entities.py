@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.text import letters_and_digits, strip_ascii_whitespace
 from plumbline.operators.graph import connected_components
+from plumbline.session import checkpoint_root
 from plumbline.sources.tables import order_lines, shop_orders
 
 KEY = "order_id"
@@ -86,7 +87,9 @@ def spelling_components(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
         .withColumn("key", letters_and_digits(F.col("raw")))
     )
-    nodes = raw.select(_node(F.col("field"), F.col("raw")).alias("node"), "field", "raw", "key")
+    # Stored once: the edge branches and the final labelling all read it.
+    checkpoint_root(spark)
+    nodes = raw.select(_node(F.col("field"), F.col("raw")).alias("node"), "field", "raw", "key").checkpoint()
     linkable = nodes.where(F.length("key") >= MIN_SPELLING_KEY)
     # Representative node of each key: its smallest spelling.
     reps = linkable.groupBy("field", "key").agg(F.min("node").alias("rep"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,24 +117,35 @@ AUDIT_RUN_CHECKS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def order_audit_run(spark: SparkSession, root: str, run_id: str = "latest") -> DataFrame:
+def order_audit_run(spark: SparkSession, root: str, run_id: str = "latest", concurrent_checks: int = 6) -> DataFrame:
     """Run every check, write each result to its own table and a run summary.
 
     Both tables are read with their declared schemas first, so a missing or
     mistyped column fails the run before any output is written. Outputs of
     the same ``run_id`` are overwritten, never appended to.
+
+    The checks are independent, so up to ``concurrent_checks`` of their write
+    jobs are submitted at once from driver threads; the scheduler interleaves
+    their tasks, which keeps executors busy while a small check finishes. Any
+    failed check fails the run before the summary is written.
     """
     shop_orders(spark, root)
     order_lines(spark, root)
     base = os.path.join(session.job_dir(spark, "order_audit_run", root), f"run={run_id}")
-    counts = []
-    for name, check in AUDIT_RUN_CHECKS.items():
+
+    def write_check(name: str) -> str:
         path = os.path.join(base, "checks", name)
-        store.overwrite(check(spark, root), path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("output_rows"))
-            .select(F.lit(name).alias("check_name"), "output_rows")
-        )
+        store.overwrite(AUDIT_RUN_CHECKS[name](spark, root), path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_checks)) as pool:
+        paths = dict(zip(AUDIT_RUN_CHECKS, pool.map(write_check, AUDIT_RUN_CHECKS)))
+    counts = [
+        spark.read.parquet(path)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("output_rows"))
+        .select(F.lit(name).alias("check_name"), "output_rows")
+        for name, path in paths.items()
+    ]
     summary = counts[0]
     for c in counts[1:]:
         summary = summary.unionByName(c)
