@@ -46,13 +46,20 @@ def delivery_features(orders: DataFrame) -> DataFrame:
     )
 
 
-def fit_delivery_model(train: DataFrame) -> dict[str, DataFrame]:
-    """Median hours from base time to delivery per group of every backoff level."""
-    rows = delivery_features(train).where(
+def _delivery_rows(train: DataFrame) -> DataFrame:
+    """Training rows with a base time and a delivery time, with ``__hours`` between them."""
+    return delivery_features(train).where(
         F.col("__base").isNotNull() & F.col("shipment_deliverd_dt").isNotNull()
     ).withColumn("__hours", ts.hours_between(F.col("__base"), F.col("shipment_deliverd_dt")))
+
+
+def fit_delivery_model(
+    train: DataFrame, levels: list[tuple[str, list[str]]] = DELIVERY_LEVELS
+) -> dict[str, DataFrame]:
+    """Median hours from base time to delivery per group of every backoff level."""
+    rows = _delivery_rows(train)
     model = {}
-    for name, cols in DELIVERY_LEVELS:
+    for name, cols in levels:
         g = rows.groupBy(*cols).agg(
             F.count(F.lit(1)).alias("__support"),
             F.percentile_approx("__hours", 0.5, MEDIAN_ACCURACY).alias(f"__h_{name}"),
@@ -64,13 +71,17 @@ def fit_delivery_model(train: DataFrame) -> dict[str, DataFrame]:
 
 
 def predict_delivery(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
-    """Rows with ``predicted_hours``, ``predicted_deliverd_dt`` and the ``basis`` level used."""
+    """Rows with ``predicted_hours``, ``predicted_deliverd_dt`` and the ``basis`` level used.
+
+    Levels are tried from the most specific one the model holds to ``all``.
+    """
+    levels = [(n, cols) for n, cols in DELIVERY_LEVELS if n in model]
     x = delivery_features(rows)
-    for name, cols in DELIVERY_LEVELS:
+    for name, cols in levels:
         m = model[name]
         x = x.join(m, on=cols, how="left") if cols else _attach(x, m)
-    hours = F.coalesce(*[F.col(f"__h_{n}") for n, _ in DELIVERY_LEVELS])
-    basis = F.coalesce(*[F.when(F.col(f"__h_{n}").isNotNull(), F.lit(n)) for n, _ in DELIVERY_LEVELS])
+    hours = F.coalesce(*[F.col(f"__h_{n}") for n, _ in levels])
+    basis = F.coalesce(*[F.when(F.col(f"__h_{n}").isNotNull(), F.lit(n)) for n, _ in levels])
     micros = (hours * F.lit(float(ts.MICROS_PER_HOUR))).cast("bigint")
     return x.select(
         *rows.columns,
@@ -82,14 +93,58 @@ def predict_delivery(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     )
 
 
+# One training row in this many (by a hash of the row's key) validates the
+# choice of the most specific backoff level.
+VALIDATION_FOLDS = 5
+
+
+def _validation_fold(df: DataFrame):
+    return F.pmod(F.xxhash64(F.col(KEY), F.col("loaded_at")), F.lit(VALIDATION_FOLDS)) == 0
+
+
+def choose_start_level(train: DataFrame) -> int:
+    """Index of the backoff level to start from, chosen on held-out training rows.
+
+    Group medians are fitted on four fifths of the training rows; for every
+    starting level, the mean absolute error of its predictions on the other
+    fifth is computed in one aggregate. The level with the smallest error
+    wins, ties going to the broader level, so groups that only fit noise
+    are not used. Only the handful of errors reaches the driver.
+    """
+    model = fit_delivery_model(train.where(~_validation_fold(train)))
+    val = _delivery_rows(train.where(_validation_fold(train)))
+    p = _per_level_predictions(model, val)
+    errors = p.agg(
+        *[
+            F.avg(F.abs(F.coalesce(*[F.col(f"__h_{n}") for n, _ in DELIVERY_LEVELS[i:]]) - F.col("__hours"))).alias(
+                f"__e{i}"
+            )
+            for i in range(len(DELIVERY_LEVELS))
+        ]
+    ).first()
+    scored = [(e, -i) for i, e in enumerate(errors) if e is not None]
+    return -min(scored)[1] if scored else len(DELIVERY_LEVELS) - 1
+
+
+def _per_level_predictions(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+    """``rows`` (with features and ``__hours``) joined to every level's group medians."""
+    x = rows
+    for name, cols in DELIVERY_LEVELS:
+        x = x.join(model[name], on=cols, how="left") if cols else _attach(x, model[name])
+    return x
+
+
 def delivery_date_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted delivery time for every order row that has none yet.
 
+    The backoff chain starts at the level chosen on held-out delivered rows
+    and falls back to broader groups, down to the median over all rows.
     Output: ``order_id, merchant_id, shipment_carrier, base_dt,
     predicted_deliverd_dt, predicted_hours, basis``.
     """
     o = shop_orders(spark, root)
-    model = fit_delivery_model(o)
+    start = choose_start_level(o)
+    model = fit_delivery_model(o, DELIVERY_LEVELS[start:])
     todo = o.where(F.col("shipment_deliverd_dt").isNull())
     p = predict_delivery(model, todo)
     return p.select(
