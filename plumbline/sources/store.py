@@ -7,9 +7,9 @@ repeatable use one of three patterns:
   replaces it.
 * ``append_new``: rows are appended only when their key is not yet in the
   table, so a rerun or a replayed batch adds nothing twice. The table is
-  partitioned by a coarse key (such as the export file) and the membership
-  check joins on it, so Spark prunes the scan of existing rows to the
-  partitions the new rows touch.
+  partitioned by a coarse key (such as the arrival month) that is part of the
+  membership key; the check is an anti-join against the key columns of only
+  the stored partitions that the new rows fall in.
 * ``snapshots``: each merge writes a complete new numbered snapshot next to
   the previous ones; readers take the newest finished snapshot, so a stop
   mid-write never exposes a half-written table.
@@ -21,6 +21,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SNAPSHOT_PREFIX = "snapshot="
@@ -76,11 +77,31 @@ def append_new(
     """
     new = df
     if exists(spark, path):
-        have = spark.read.schema(schema).parquet(path).select(*key)
-        new = df.join(have, on=list(key), how="left_anti")
+        have = spark.read.schema(schema).parquet(path)
+        if len(partition_by) == 1:
+            have = have.where(_touched_partitions(df, partition_by[0]))
+        # Null-safe equality: a key part that is NULL (such as a row without an
+        # arrival time) still matches its stored copy.
+        stored = have.select(*[F.col(k).alias(f"__have_{k}") for k in key])
+        cond = [df[k].eqNullSafe(stored[f"__have_{k}"]) for k in key]
+        new = df.join(stored, on=cond, how="left_anti")
     new.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+def _touched_partitions(df: DataFrame, column: str):
+    """Filter on ``column`` that keeps only the partitions ``df``'s rows fall in.
+
+    The partition values of a batch are few (such as the months it spans), so
+    they are gathered in one small aggregate; as a literal filter on the
+    partition column, they let Spark skip every other stored partition.
+    """
+    values, has_null = df.agg(
+        F.collect_set(F.col(column)), F.max(F.col(column).isNull())
+    ).first()
+    keep = F.col(column).isin(sorted(values or []))
+    return keep | F.col(column).isNull() if has_null else keep
+
+
 def snapshot_numbers(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the finished snapshots under ``path``, ascending."""
     if not exists(spark, path):
