@@ -52,13 +52,22 @@ def parsed_feed(feed: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, parsed: DataFrame, typed_path: str, quarantine_path: str) -> None:
-    """Append new accepted and rejected rows to their tables, each (file, row) once."""
+    """Append new accepted and rejected rows to their tables, each (file, row) once.
+
+    The months the new rows fall in are gathered once, from the arrival
+    times alone, and both appends compare against only those months of the
+    stored tables.
+    """
     key = [MONTH, *feedparse.FEED_KEY]
+    months = None
+    if store.exists(spark, typed_path) or store.exists(spark, quarantine_path):
+        months = store.touched_partitions(_with_month(parsed.select("received_at")), MONTH)
     store.append_new(
-        spark, _with_month(feedparse.accepted(parsed)), typed_path, key, [MONTH], _stored_order(ACCEPTED_SCHEMA)
+        spark, _with_month(feedparse.accepted(parsed)), typed_path, key, [MONTH], _stored_order(ACCEPTED_SCHEMA), months
     )
     store.append_new(
-        spark, _with_month(feedparse.rejected(parsed)), quarantine_path, key, [MONTH], _stored_order(QUARANTINE_SCHEMA)
+        spark, _with_month(feedparse.rejected(parsed)), quarantine_path, key, [MONTH], _stored_order(QUARANTINE_SCHEMA),
+        months,
     )
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,17 +69,21 @@ def append_new(
     key: Sequence[str],
     partition_by: Sequence[str],
     schema: T.StructType,
+    stored_filter: Column | None = None,
 ) -> None:
     """Append the rows of ``df`` whose ``key`` the table at ``path`` lacks.
 
     ``schema`` is the stored schema (partition columns included), so the
-    existing table is read without inference.
+    existing table is read without inference. ``stored_filter`` limits the
+    stored rows compared (by default, to the partitions ``df`` falls in).
     """
     new = df
     if exists(spark, path):
         have = spark.read.schema(schema).parquet(path)
-        if len(partition_by) == 1:
-            have = have.where(_touched_partitions(df, partition_by[0]))
+        if stored_filter is None and len(partition_by) == 1:
+            stored_filter = touched_partitions(df, partition_by[0])
+        if stored_filter is not None:
+            have = have.where(stored_filter)
         # Null-safe equality: a key part that is NULL (such as a row without an
         # arrival time) still matches its stored copy.
         stored = have.select(*[F.col(k).alias(f"__have_{k}") for k in key])
@@ -88,7 +92,7 @@ def append_new(
     new.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def _touched_partitions(df: DataFrame, column: str):
+def touched_partitions(df: DataFrame, column: str) -> Column:
     """Filter on ``column`` that keeps only the partitions ``df``'s rows fall in.
 
     The partition values of a batch are few (such as the months it spans), so
