@@ -40,7 +40,7 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
         shingles = [b" ".join(words)]
     else:
         shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
-    hashes = np.array([xxhash.xxh64_intdigest(s, HASH_SEED) for s in shingles], "<u8")
+    hashes = np.fromiter((xxhash.xxh64_intdigest(s, HASH_SEED) for s in shingles), "<u8")
     ones = np.zeros(64, "i8")
     for at in range(0, len(hashes), COUNT_BLOCK):
         block = hashes[at : at + COUNT_BLOCK].view("u1").reshape(-1, 8)
@@ -89,6 +89,11 @@ def _anchors(fingerprints: DataFrame) -> DataFrame:
     )
 
 
+def _close(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether fingerprints differ in few bits; numpy counts those of signed numbers without their sign."""
+    return np.bitwise_count((a ^ b).view("u8")) <= max_bits
+
+
 def spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that join the same members as all close pairs do, one fewer than members at most."""
     links, left = [], members
@@ -96,7 +101,7 @@ def spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
-            near = np.bitwise_count(left ^ at) <= max_bits
+            near = _close(left, at, max_bits)
             found, left = left[near], left[~near]
             links += [(int(at), int(x)) for x in found]
             queue += list(found)
@@ -110,7 +115,7 @@ def _compare(max_bits: int):
         starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]]) if len(anchors) else np.array([], int)
         sizes = np.diff(np.r_[starts, len(anchors)])
         pairs = starts[sizes == 2]
-        close = np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= max_bits if len(pairs) else np.array([], bool)
+        close = _close(prints[pairs], prints[pairs + 1], max_bits)
         src, dst = list(prints[pairs[close]]), list(prints[pairs[close] + 1])
         for at, size in zip(starts[sizes > 2], sizes[sizes > 2]):
             for a, b in spanning_links(prints[at : at + size], max_bits):
