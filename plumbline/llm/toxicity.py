@@ -10,6 +10,7 @@ a document's savings into a score.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,9 +25,10 @@ from plumbline.llm.labelled import labelled_sample, logistic_weights
 from plumbline.llm.text_stats import plain_words
 
 # Labelled documents to learn from: half for the dictionaries, half for the curve.
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 8_000
 THRESHOLD = 0.3
 ORDINARY_BYTES = 16_384
+ORDINARY_PASSAGES = 40_000
 TOXIC_BYTES = 1_536
 WINDOW_BYTES = 48
 # A window also holds the start of the next, so that no word is cut in both.
@@ -34,19 +36,29 @@ OVERLAP_BYTES = 12
 LEVEL = 3
 
 
-def _stems(words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-    """Beginnings of words with the word before; copies of a passage repeat both."""
-    for before, word in zip([b"", *words], words):
+def _stem_places(texts: list[str]) -> Counter:
+    """Beginnings of words with the number of different words before them.
+
+    Copies of a passage repeat both words, so they count once.
+    """
+    numbers: dict[bytes, int] = {}
+    pairs = [np.array([], "u8")]
+    for text in texts:
+        words = plain_words(text)
+        before = np.fromiter(map(zlib.crc32, [b"", *words[:-1]] if words else []), "u8", len(words))
         for n in (4, 5):
-            if len(word) >= n:
-                yield word[:n], before
+            stems = np.fromiter((numbers.setdefault(w[:n], len(numbers)) for w in words), "u8", len(words))
+            pairs.append((stems << np.uint64(32) | before)[np.fromiter(map(len, words), int, len(words)) >= n])
+        if len(pairs) > 1000:
+            pairs = [np.unique(np.concatenate(pairs))]
+    places = np.bincount((np.unique(np.concatenate(pairs)) >> np.uint64(32)).astype(int), minlength=len(numbers))
+    return Counter({stem: int(places[i]) for stem, i in numbers.items() if places[i]})
 
 
-def toxic_stems(toxic: list[list[bytes]], ordinary: list[list[bytes]], least_z: float = 4, least_ratio: float = 5) -> set[bytes]:
+def toxic_stems(toxic: list[str], ordinary: list[str], least_z: float = 4, least_ratio: float = 5) -> set[bytes]:
     """Beginnings of words that stand in clearly more places in toxic texts than in ordinary ones."""
-    here = Counter(stem for stem, _ in {x for words in toxic for x in _stems(words)})
-    there = Counter(stem for stem, _ in {x for words in ordinary for x in _stems(words)})
-    n, m = max(1, sum(here.values())), max(1, sum(there.values()))
+    here, there = _stem_places(toxic), _stem_places(ordinary)
+    n, m = max(1, here.total()), max(1, there.total())
     found = set()
     for stem, k in here.items():
         share = (k + there[stem]) / (n + m)
@@ -93,16 +105,15 @@ def savings(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
 def train_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Fits dictionaries on the first half of the labelled texts and the curve on the second."""
     half = len(texts) // 2
-    words = [plain_words(t) for t in texts[:half]]
-    toxic = [w for w, label in zip(words, labels) if label]
-    ordinary = [w for w, label in zip(words, labels) if not label]
+    toxic = [t for t, label in zip(texts[:half], labels) if label]
+    ordinary = [t for t, label in zip(texts[:half], labels) if not label]
     stems = toxic_stems(toxic, ordinary)
-    marks = [b" " + b" ".join(w for w in words if w[:4] in stems or w[:5] in stems) + b" " for words in toxic]
-    joined = [b" ".join(w) for w in ordinary]
-    passages = [t[at : at + 256] for t in joined for at in range(0, len(t), 256)]
+    marks = [b" ".join(w for w in plain_words(t) if w[:4] in stems or w[:5] in stems) for t in toxic]
+    joined = [b" ".join(plain_words(t)) for t in ordinary]
+    step = 256 * (1 + sum(map(len, joined)) // (256 * ORDINARY_PASSAGES))
     model = ToxicityModel(
-        _dictionary(passages[:: 1 + len(passages) // 40_000], ORDINARY_BYTES),
-        _dictionary([m for m in marks if len(m) > 2], TOXIC_BYTES),
+        _dictionary([t[at : at + 256] for t in joined for at in range(0, len(t), step)], ORDINARY_BYTES),
+        _dictionary([b" " + m + b" " for m in marks if m], TOXIC_BYTES),
         np.zeros(6),
     )
     if half == len(texts):
@@ -115,6 +126,16 @@ def toxicity_scores(texts: list[str | None], model: ToxicityModel) -> np.ndarray
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Trains on the whole sample, which is bounded, in one task; only the model goes to the driver."""
+    sample = pd.concat([pd.DataFrame({"id": [], "text": [], "label": []}), *batches])
+    if len(sample):
+        places = sample["id"].map(lambda i: zlib.crc32(str(i).encode()))
+        sample = sample.iloc[np.lexsort((sample["text"], places))]
+        model = train_toxicity(list(sample["text"]), list(sample["label"].astype(int)))
+        yield pd.DataFrame([model._replace(weights=model.weights.tolist())])
+
+
 def toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -124,10 +145,11 @@ def toxicity(
     and empty texts get the score of a text without savings. Without any label
     every score is 0.
     """
-    sample = labelled_sample(docs, labels, label, SAMPLE_ROWS, id_col, text_col).orderBy(F.xxhash64("id")).collect()
-    if not sample:
+    sample = labelled_sample(docs, labels, label, SAMPLE_ROWS, id_col, text_col)
+    model = sample.coalesce(1).mapInPandas(_fit, "ordinary binary, toxic binary, weights array<double>").first()
+    if model is None:
         return docs.withColumn("score", F.lit(0.0))
-    model = train_toxicity([r["text"] for r in sample], [r["label"] for r in sample])
+    model = ToxicityModel(bytes(model["ordinary"]), bytes(model["toxic"]), np.array(model["weights"]))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
