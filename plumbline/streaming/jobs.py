@@ -28,27 +28,29 @@ from plumbline.streaming.sinks import changelog_writer, latest_rows, read_change
 
 KEY = "order_id"
 
-# Files read per micro-batch when draining a landing folder.
-FILES_PER_TRIGGER = 1
 # How far event time may trail before a window closes in the late-drop report.
 LATE_WATERMARK = "1 day"
 WINDOW = "1 hour"
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """A file stream over a Parquet table: a landing folder of files, or one file.
 
+    A micro-batch takes all files that have landed, or at most ``max_files``.
+
     A single file is watched through its folder with a name filter, since a
     file stream always lists a folder.
     """
-    r = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+    r = spark.readStream.schema(schema)
+    if max_files:
+        r = r.option("maxFilesPerTrigger", max_files)
     if store.is_dir(spark, path):
         return r.parquet(path)
     return r.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def run(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update") -> list:
-    """Drain the available input through ``sink``; returns the progress reports."""
+def run(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update") -> None:
+    """Drain the available input through ``sink``."""
     q = (
         df.writeStream.outputMode(mode)
         .foreachBatch(sink)
@@ -59,7 +61,6 @@ def run(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    return list(q.recentProgress)
 
 
 def _dirs(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
@@ -86,11 +87,10 @@ def stream_duplicate_order_ids(spark: SparkSession, root: str, source: str | Non
     out, ckpt = _dirs(spark, "stream_duplicate_order_ids", root)
     src = read_stream(spark, source or table_path(root, "shop_orders"), SHOP_ORDERS)
     run(duplicate_ids_stream(src), changelog_writer(out), ckpt)
-    cols = [KEY, "rows", "first_loaded_at", "last_loaded_at"]
-    log = read_changelog(spark, out)
-    if log is None:
-        return spark.createDataFrame([], "order_id string, rows bigint, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz")
-    return latest_rows(log, [KEY], cols).where(F.col("rows") >= 2)
+    log = read_changelog(
+        spark, out, "order_id string, rows bigint, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
+    )
+    return latest_rows(log, [KEY], [KEY, "rows", "first_loaded_at", "last_loaded_at"]).where(F.col("rows") >= 2)
 
 
 # ---------------------------------------------------------------- status counts
@@ -106,9 +106,7 @@ def stream_status_counts_by_hour(spark: SparkSession, root: str, source: str | N
         F.count(F.lit(1)).cast("bigint").alias("count")
     ).select(F.col("w.start").alias("window_start"), "item_status", "count")
     run(counts, changelog_writer(out), ckpt)
-    log = read_changelog(spark, out)
-    if log is None:
-        return spark.createDataFrame([], "window_start timestamp_ntz, item_status string, count bigint")
+    log = read_changelog(spark, out, "window_start timestamp_ntz, item_status string, count bigint")
     return latest_rows(log, ["window_start", "item_status"], ["window_start", "item_status", "count"])
 
 
@@ -120,20 +118,21 @@ def _hourly_line_counts(lines: DataFrame, watermark: str | None) -> DataFrame:
     if watermark is not None:
         ev = ev.withWatermark("__event", watermark)
     return ev.groupBy(F.window("__event", WINDOW).alias("w")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows")
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.max("loaded_at").alias("last_loaded_at")
     ).select(
         F.col("w.start").cast("timestamp_ntz").alias("window_start"),
         F.col("w.end").cast("timestamp_ntz").alias("window_end"),
         "rows",
+        "last_loaded_at",
     )
 
 
-def _watermark(progress) -> str | None:
-    ev = _field(progress, "eventTime") or {}
-    return ev.get("watermark") if isinstance(ev, dict) else getattr(ev, "watermark", None)
+WINDOW_COUNTS = "window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, last_loaded_at timestamp_ntz"
 
 
-def stream_late_line_drops(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+def stream_late_line_drops(
+    spark: SparkSession, root: str, source: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Hourly line counts closed at a watermark, with the rows dropped as too late.
 
     Two streaming aggregations read the same landing folder. The first keeps
@@ -145,68 +144,31 @@ def stream_late_line_drops(spark: SparkSession, root: str, source: str | None =
     late (the drop counter of Spark's progress reports counts pre-aggregated
     rows, not input rows, so it cannot give this number).
 
+    The watermark follows from the latest landing time that the second one has
+    stored, so a stop between the two loses nothing: a rerun finishes both.
+
     Output: one row per closed window (end at or before the watermark):
     ``window_start, window_end, rows`` counted in the window when it closed,
     ``late_rows`` of the window that arrived after it closed and were dropped.
     """
     out, ckpt = _dirs(spark, "stream_late_line_drops", root)
     path = source or table_path(root, "order_lines")
-    closed_path, all_path, marks_path = (os.path.join(out, n) for n in ("closed", "all", "watermarks"))
-    progress = run(
-        _hourly_line_counts(read_stream(spark, path, ORDER_LINES), LATE_WATERMARK),
-        changelog_writer(closed_path),
-        os.path.join(ckpt, "closed"),
-        mode="append",
-    )
-    run(
-        _hourly_line_counts(read_stream(spark, path, ORDER_LINES), None),
-        changelog_writer(all_path),
-        os.path.join(ckpt, "all"),
-        mode="update",
-    )
-    # The watermark after the last batch, kept per batch so that a rerun
-    # without new files still knows which windows are closed.
-    marks = [(int(_field(p, "batchId")), _watermark(p)) for p in progress if _watermark(p)]
-    if marks:
-        batch, mark = marks[-1]
-        changelog_writer(marks_path)(
-            spark.createDataFrame([(mark,)], "watermark string").select(
-                F.to_timestamp("watermark").cast("timestamp_ntz").alias("watermark")
-            ),
-            batch,
-        )
-    empty = spark.createDataFrame(
-        [], "window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, late_rows bigint"
-    )
-    all_log, marks_log = read_changelog(spark, all_path), read_changelog(spark, marks_path)
-    if all_log is None or marks_log is None:
-        return empty
-    counted = latest_rows(all_log, ["window_start"], ["window_start", "window_end", "rows"])
-    # One timestamp, read as a scalar.
-    mark = marks_log.agg(F.max("watermark")).first()[0]
-    closed_log = read_changelog(spark, closed_path)
-    closed = (
-        closed_log.select("window_start", F.col("rows").alias("__kept"))
-        if closed_log is not None
-        else spark.createDataFrame([], "window_start timestamp_ntz, __kept bigint")
-    )
+    logs = {}
+    for name, watermark, mode in (("closed", LATE_WATERMARK, "append"), ("all", None, "update")):
+        counts = _hourly_line_counts(read_stream(spark, path, ORDER_LINES, max_files), watermark)
+        run(counts, changelog_writer(os.path.join(out, name)), os.path.join(ckpt, name), mode=mode)
+        logs[name] = read_changelog(spark, os.path.join(out, name), WINDOW_COUNTS)
+    counted = latest_rows(logs["all"], ["window_start"], ["window_start", "window_end", "rows"])
+    mark = logs["all"].agg(F.expr(f"max(last_loaded_at) - INTERVAL {LATE_WATERMARK}")).first()[0]
+    closed = logs["closed"].select("window_start", F.col("rows").alias("__kept"))
+    kept = F.coalesce(F.col("__kept"), F.lit(0)).cast("bigint")
     return (
-        counted.where(F.col("window_end") <= F.lit(mark))
+        counted.where(F.col("window_end") <= F.lit(mark).cast("timestamp_ntz"))
         .join(closed, on="window_start", how="left")
-        .select(
-            "window_start",
-            "window_end",
-            F.coalesce(F.col("__kept"), F.lit(0)).cast("bigint").alias("rows"),
-            (F.col("rows") - F.coalesce(F.col("__kept"), F.lit(0))).cast("bigint").alias("late_rows"),
-        )
+        .select("window_start", "window_end", kept.alias("rows"), (F.col("rows") - kept).alias("late_rows"))
     )
 
 
-def _field(obj, name: str):
-    """A field of a progress report (a dict or a progress object)."""
-    return obj.get(name) if isinstance(obj, dict) else getattr(obj, name, None)
-
-
 # ---------------------------------------------------------------- audit
 
 def _rule_totals(df: DataFrame, rule_list: list[rules.Rule]) -> DataFrame:
@@ -231,13 +193,11 @@ def incremental_order_audit(spark: SparkSession, root: str, orders_source: str |
         out, ckpt = _dirs(spark, f"incremental_order_audit/{table}", root)
         stream = _rule_totals(read_stream(spark, src_path, schema), rule_list)
         run(stream, changelog_writer(out), ckpt, mode="update")
-        log = read_changelog(spark, out)
         names = [r.name for r in rule_list]
-        if log is None:
-            cols = [F.lit(0).cast("bigint").alias("__total")] + [F.lit(0).cast("bigint").alias(f"__r{i}") for i in range(len(names))]
-            current = spark.range(1).select(*cols)
-        else:
-            current = log.orderBy(F.col("batch_id").desc()).limit(1)
+        counts = ["__total", *(f"__r{i}" for i in range(len(names)))]
+        log = read_changelog(spark, out, ", ".join(f"{c} bigint" for c in counts))
+        # The newest row; 0 everywhere before the first batch.
+        current = log.agg(*(F.coalesce(F.max_by(c, "batch_id"), F.lit(0)).cast("bigint").alias(c) for c in counts))
         parts.append(rules.unstack_counts(current, table, names))
     return parts[0].unionByName(parts[1])
 
@@ -263,13 +223,8 @@ def stream_orphan_lines(spark: SparkSession, root: str, orders_source: str | Non
     run(o, keep_ids, os.path.join(ckpt, "orders"), mode="append")
     run(li, changelog_writer(lines_path), os.path.join(ckpt, "lines"), mode="append")
     line_cols = [f.name for f in ORDER_LINES.fields]
-    lines = read_changelog(spark, lines_path)
-    if lines is None:
-        return spark.createDataFrame([], ORDER_LINES)
-    ids = read_changelog(spark, ids_path)
-    lines = lines.select(*line_cols)
-    if ids is None:
-        return lines
+    lines = read_changelog(spark, lines_path, ORDER_LINES)
+    ids = read_changelog(spark, ids_path, f"{KEY} string")
     return lines.join(ids.select(KEY).distinct(), on=KEY, how="left_anti").select(*line_cols)
 
 

@@ -12,6 +12,8 @@ import glob
 import os
 from collections import Counter
 
+import pytest
+
 from plumbline.plans import feed, orders
 from plumbline.sources.tables import ORDER_FEED, ORDER_LINES, SHOP_ORDERS
 from plumbline.streaming import jobs
@@ -83,11 +85,11 @@ def test_late_line_drops_count_exactly_the_dropped_rows(spark, scratch):
     w.land("order_lines", [line(order_id=str(i), loaded_at=T0 + dt.timedelta(minutes=i)) for i in range(7)])
     # By now the first hours are closed: these two rows arrive too late.
     w.land("order_lines", [line(order_id="x", loaded_at=T0), line(order_id="y", loaded_at=T0 + 2 * H)])
-    got = {r["window_start"]: (r["window_end"], r["rows"], r["late_rows"]) for r in jobs.stream_late_line_drops(spark, scratch).collect()}
+    got = {r["window_start"]: (r["window_end"], r["rows"], r["late_rows"]) for r in jobs.stream_late_line_drops(spark, scratch, max_files=1).collect()}
     assert got == {T0: (T0 + H, 9, 1), T0 + 2 * H: (T0 + 3 * H, 0, 1)}
 
     w.land("order_lines", [line(order_id="z", loaded_at=T0 + dt.timedelta(days=5))])
-    got = {r["window_start"]: (r["rows"], r["late_rows"]) for r in jobs.stream_late_line_drops(spark, scratch).collect()}
+    got = {r["window_start"]: (r["rows"], r["late_rows"]) for r in jobs.stream_late_line_drops(spark, scratch, max_files=1).collect()}
     assert got == {T0: (9, 1), T0 + 2 * H: (0, 1), T0 + dt.timedelta(days=3): (1, 0)}
     # Every landed row is either counted, dropped or in a window still open.
     assert sum(a + b for a, b in got.values()) + 1 == 13
@@ -134,3 +136,37 @@ def test_feed_ingest_stream_equals_batch_load(spark, scratch):
     assert got.columns == batch.columns
     assert_same_bag(got.collect(), batch.collect(), "stream_feed_ingest")
     assert sorted((r["file_name"], r["row_no"]) for r in got.collect()) == [("f1", 1), ("f2", 1)]
+
+
+def test_streams_over_empty_tables_and_null_ids(spark, scratch):
+    w = Landing(spark, scratch)
+    for table in SCHEMAS:
+        w.land(table, [])
+    for job in (jobs.stream_duplicate_order_ids, jobs.stream_orphan_lines, jobs.stream_status_counts_by_hour, jobs.stream_late_line_drops):
+        assert job(spark, scratch).collect() == []
+    w.land("shop_orders", [order(order_id=None), order(order_id=None)])
+    w.land("order_lines", [line(order_id=None, loaded_at=T0)])
+    assert jobs.stream_duplicate_order_ids(spark, scratch).collect() == []
+    assert len(jobs.stream_orphan_lines(spark, scratch).collect()) == 1
+    # The only window is still open.
+    assert jobs.stream_late_line_drops(spark, scratch).collect() == []
+
+
+def test_late_drops_after_a_stop_between_the_streams(spark, scratch, monkeypatch):
+    w = Landing(spark, scratch)
+    w.land("order_lines", [line(order_id="a", loaded_at=T0)])
+    w.land("order_lines", [line(order_id="b", loaded_at=T0 + dt.timedelta(days=3))])
+    drain, runs = jobs.run, []
+
+    def stopped(*args, **kw):
+        runs.append(1)
+        if len(runs) == 2:
+            raise InterruptedError
+        drain(*args, **kw)
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "run", stopped)
+        with pytest.raises(InterruptedError):
+            jobs.stream_late_line_drops(spark, scratch)
+    got = [(r["window_start"], r["rows"], r["late_rows"]) for r in jobs.stream_late_line_drops(spark, scratch).collect()]
+    assert got == [(T0, 1, 0)]
