@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 def floor_div(a: Column, b: Column | int) -> Column:
     """floor(a / b) for BIGINT ``a`` and positive ``b``, exactly.
 
-    ``a - pmod(a, b)`` is an exact multiple of ``b``, so the double quotient
-    is an exact integer for operands below 2**53.
+    ``a - pmod(a, b)`` is a multiple of ``b``, so integer division is exact for
+    negative ``a``, too.
     """
     b = F.lit(b) if isinstance(b, int) else b
-    return ((a - F.pmod(a, b)) / b).cast("bigint")
+    return F.call_function("div", a - F.pmod(a, b), b)
 
 
 def floor_percent(part: Column, whole: Column) -> Column:
