@@ -41,7 +41,8 @@ def orphans(
             *child.columns,
             *[F.lit(None).cast(f.dataType).alias(pad_prefix + f.name) for f in pad_parent.fields],
         )
-    return out.orderBy(F.col(key).desc_nulls_first())
+    # The other columns spread rows without a key over partitions.
+    return out.orderBy(F.col(key).desc_nulls_first(), *[c for c in child.columns if c != key])
 
 
 def childless(parent: DataFrame, child: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:

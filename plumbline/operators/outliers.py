@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import cents_to_dollars
@@ -18,16 +18,23 @@ def rank_amounts(df: DataFrame, key: str, cents: str, above: int | None = None)
     out = df
     if above is not None:
         out = out.where(F.col(cents) > F.lit(above))
-    return out.orderBy(F.col(cents).desc_nulls_first()).select(
+    # The key spreads rows without an amount, or with a common one, over partitions.
+    return out.orderBy(F.col(cents).desc_nulls_first(), key).select(
         F.col(key),
         F.col(cents).alias("cost_in_cents"),
         cents_to_dollars(F.col(cents)).alias("dollar_cost"),
     )
 
 
-# Exact lower median of ``__v`` per group: the value at rank ceil(n / 2).
-_LOWER_MEDIAN = "percentile_disc(0.5) WITHIN GROUP (ORDER BY __v)"
-_LOWER_MEDIAN_ABS_DEV = "percentile_disc(0.5) WITHIN GROUP (ORDER BY abs(__v - __med))"
+def lower_medians(counts: DataFrame, group: str, value: str) -> DataFrame:
+    """``<group>, rows, median`` from distinct values with their ``n``: the value at rank ceil(rows / 2)."""
+    upward = Window.partitionBy(group).orderBy(value)
+    return (
+        counts.withColumn("__upto", F.sum("n").over(upward))
+        .withColumn("__all", F.sum("n").over(Window.partitionBy(group)))
+        .groupBy(group)
+        .agg(F.max("__all").alias("rows"), F.min(F.when(F.col("__upto") * 2 >= F.col("__all"), F.col(value))).alias("median"))
+    )
 
 
 def robust_scores(
@@ -41,20 +48,18 @@ def robust_scores(
     """Robust z-scores of ``value`` against its group's median and MAD.
 
     Groups with fewer than ``min_rows`` values are not scored. The median and
-    the median absolute deviation are exact lower medians; a group's values
-    are aggregated as (value, count) maps, so memory per group is bounded by
-    its distinct values, not its rows. Output: ``keep`` columns, ``score``
+    the median absolute deviation are exact lower medians, taken from one row
+    per distinct value of a group, so rows are counted before any of them is
+    moved to its group. Output: ``keep`` columns, ``score``
     (NULL when the MAD is 0) and ``is_anomaly`` (|score| > threshold).
     """
     base = df.where(F.col(group).isNotNull() & value.isNotNull()).withColumn("__v", value)
-    med = (
-        base.groupBy(group)
-        .agg(F.count(F.lit(1)).alias("__n"), F.expr(_LOWER_MEDIAN).alias("__med"))
-        .where(F.col("__n") >= min_rows)
-    )
-    dev = base.join(med.select(group, "__med"), on=group, how="inner")
-    mad = dev.groupBy(group).agg(F.expr(_LOWER_MEDIAN_ABS_DEV).alias("__mad"))
-    scored = dev.join(mad, on=group, how="inner")
+    counts = base.groupBy(group, "__v").agg(F.count(F.lit(1)).alias("n"))
+    med = lower_medians(counts, group, "__v").where(F.col("rows") >= min_rows)
+    med = med.select(group, F.col("median").alias("__med"))
+    deviations = counts.join(med, on=group).groupBy(group, F.abs(F.col("__v") - F.col("__med")).alias("__dev")).agg(F.sum("n").alias("n"))
+    mad = lower_medians(deviations, group, "__dev").select(group, F.col("median").alias("__mad"))
+    scored = base.join(med.join(mad, on=group), on=group)
     score = F.when(F.col("__mad") != 0, (F.col("__v") - F.col("__med")) / (F.lit(1.4826) * F.col("__mad")))
     return scored.select(
         *keep,

@@ -55,7 +55,7 @@ def duplicate_groups(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("count"))
         .where(F.col("count") > 1)
-        .orderBy(F.col("count").desc())
+        .orderBy(F.col("count").desc(), *cols)  # most counts tie; the values spread them over partitions
     )
 
 

@@ -315,7 +315,7 @@ def multi_status_orders(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(KEY)
         .agg(F.count_distinct("item_status").cast("bigint").alias("distinct_values"))
         .where(F.col("distinct_values") > 1)
-        .orderBy(F.col("distinct_values").desc())
+        .orderBy(F.col("distinct_values").desc(), KEY)
     )
 
 
@@ -375,14 +375,19 @@ def cost_outliers(spark: SparkSession, root: str, above: int = COST_OUTLIER_CENT
     return outliers.rank_amounts(shop_orders(spark, root), KEY, "total_cost", above=above)
 
 
-def order_drilldown(spark: SparkSession, root: str, order: str | None = None) -> DataFrame:
+LARGEST_ORDER = object()
+
+
+def order_drilldown(spark: SparkSession, root: str, order: str | None | object = LARGEST_ORDER) -> DataFrame:
     """All lines of one order id; by default the id with the most lines.
 
+    As in SQL, a NULL id (``None``) equals nothing, so it has no lines.
+
     The default id comes from a distributed top-1 and meets the lines in a
     broadcast join of exactly one row, so no value passes through the driver.
     """
     li = order_lines(spark, root)
-    if order is not None:
+    if order is not LARGEST_ORDER:
         return li.where(F.col(KEY) == F.lit(order))
     top = uniqueness.heavy_keys(li, KEY, 1).select(KEY)
     return li.join(F.broadcast(top), on=KEY, how="left_semi")
@@ -494,9 +499,11 @@ def carrier_imputation(spark: SparkSession, root: str) -> DataFrame:
     )
     per = (
         o.where(F.col("merchant_id").isNotNull() & F.col("shipment_carrier").isNotNull())
+        .groupBy("merchant_id", "shipment_carrier")
+        .agg(F.count(F.lit(1)).alias("__rows"))
         .join(canon, on="shipment_carrier", how="inner")
         .groupBy("merchant_id", "canonical_value")
-        .agg(F.count(F.lit(1)).alias("__n"))
+        .agg(F.sum("__rows").alias("__n"))
     )
     model = per.groupBy("merchant_id").agg(
         F.min_by(F.col("canonical_value"), F.struct(-F.col("__n"), F.col("canonical_value"))).alias(
