@@ -35,7 +35,7 @@ NON_ASCII = r"[^\x00-\x7F]"
 SEPARATOR_RUN = r"(?U)[\s_\-]+"
 
 # A character that is neither a Unicode letter nor a Unicode digit.
-NOT_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]"
+NOT_LETTER_OR_DIGIT = r"[^\p{L}\p{Nd}]"
 
 
 def plain_text(c: Column) -> Column:

@@ -102,7 +102,7 @@ def spelling_components(spark: SparkSession, root: str) -> DataFrame:
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(1), F.length("key")),
-                lambda i: F.concat(F.substring("key", 1, i - 1), F.substring(F.col("key"), i + 1, 1 << 20)),
+                lambda i: F.concat(F.substring("key", 1, i - 1), F.substr(F.col("key"), i + 1)),
             )
         ).alias("pos", "variant"),
     )

@@ -30,17 +30,13 @@ KEY = "order_id"
 def order_defect_flags(spark: SparkSession, root: str) -> DataFrame:
     """Split order rows into clean and flagged tables; return the flagged rows.
 
-    One pass computes every row's defect list and writes both tables, as the
-    two partitions ``quality=clean`` and ``quality=flagged`` of one folder.
+    Clean rows keep their columns; flagged ones also list their ``defects``.
     """
-    o = shop_orders(spark, root)
-    checked = o.withColumn("defects", rules.defect_list(order_rules.order_defect_rules())).withColumn(
-        "quality", F.when(F.size("defects") > 0, F.lit("flagged")).otherwise(F.lit("clean"))
-    )
-    path = session.job_dir(spark, "order_rows_checked", root)
-    store.overwrite(checked, path, partition_by=["quality"])
-    stored = spark.read.parquet(path)
-    return stored.where(F.col("quality") == "flagged").select(KEY, "loaded_at", "defects")
+    checked = shop_orders(spark, root).withColumn("defects", rules.defect_list(order_rules.order_defect_rules()))
+    clean, flagged = (session.job_dir(spark, name, root) for name in ("clean_orders", "flagged_orders"))
+    store.overwrite(checked.where(F.size("defects") == 0).drop("defects"), clean)
+    store.overwrite(checked.where(F.size("defects") > 0), flagged)
+    return spark.read.parquet(flagged).select(KEY, "loaded_at", "defects")
 
 
 def line_defect_flags(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,9 @@ DELIVERY_LEVELS: list[tuple[str, list[str]]] = [
     ("merchant_carrier", ["merchant_id", "__carrier"]),
     ("carrier_region", ["__carrier", "__region"]),
     ("carrier", ["__carrier"]),
+    ("merchant_region", ["merchant_id", "__region"]),
+    ("merchant", ["merchant_id"]),
+    ("region", ["__region"]),
     ("all", []),
 ]
 MIN_SUPPORT = 20

@@ -97,7 +97,7 @@ def test_edge_ends_missing_from_nodes_are_added(spark):
 
 
 def spelling_key(raw: str) -> str:
-    return regex.sub(r"[^\p{L}\p{N}]", "", raw.lower())
+    return regex.sub(r"[^\p{L}\p{Nd}]", "", raw.lower())
 
 
 def within_one_edit(a: str, b: str) -> bool:
@@ -138,7 +138,7 @@ def test_spelling_families_of_built_rows(spark, scratch):
         "ups", "ups_", "UPS",  # keys under four characters never link
         "Délivré", "delivre", "délivrée",  # letters outside ASCII
         "pending", "pending", None, "", "  ",
-        "12345", "12346", "1234",
+        "12345", "12346", "1234", "word½", "word", "wor½d¼ab",
     ]
     carriers = ["pending", "pendings", "FedEx", "fedex ", "fedx", "DHL", "dhl", None]
     root = write_tables(
