@@ -34,7 +34,7 @@ END_ID = 2
 # A segment ends with the document that brings it to this many tokens.
 SEGMENT_TOKENS = 1 << 20
 # Pieces of text that a worker keeps the ids of.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 300_000
 SIGNS = ",.!?;:"
 WORD = re.compile(rf"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{SIGNS}]?)")
 # Byte-level vocabularies write a byte as its Latin-1 character where that is
@@ -122,8 +122,10 @@ class PieceEncoder:
         # A word and the sign behind it are always different tokens, so the
         # model can take the word alone; it knows bytes by their signs.
         tokenize = self.tokenizer.model.tokenize
+        space = chr(BYTE_SIGNS[0x20])
         for word, signs in words.items():
-            ids = array("I", [t.id for t in tokenize((" " + word).encode().decode("latin-1").translate(BYTE_SIGNS))]).tobytes()
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+            ids = array("I", [t.id for t in tokenize(space + written)]).tobytes()
             for sign in signs:
                 self.known[word + sign] = ids + self.signs[sign]
         self.known.update(zip(others, self._encode([" " + piece for piece in others])))
