@@ -18,8 +18,8 @@ from plumbline.sources.tables import order_lines, shop_orders
 
 KEY = "order_id"
 
-# Spelling keys shorter than this are never linked: one edit between short
-# words changes their meaning ('ups' and 'dhl' are both carriers).
+# Spelling keys shorter than this link only to equal ones: one edit between
+# short words changes their meaning ('ups' and 'usps' are both carriers).
 MIN_SPELLING_KEY = 4
 
 
@@ -65,9 +65,9 @@ def _node(field, raw):
 def spelling_components(spark: SparkSession, root: str) -> DataFrame:
     """Families of raw status and carrier spellings joined by one-character edits.
 
-    A spelling's key is its lower-cased letters and digits. Keys link when
-    equal or one insert, delete or substitution apart, both keys having at
-    least four characters. Candidate pairs come from deletion variants, so
+    A spelling's key is its lower-cased letters and digits. Spellings link when
+    their keys are equal, or when both keys have at least four characters and
+    are one insert, delete or substitution apart. Candidate pairs come from deletion variants, so
     no pair of unrelated spellings is ever compared:
 
     * equal keys: every spelling links to the smallest spelling of its key;
@@ -90,12 +90,11 @@ def spelling_components(spark: SparkSession, root: str) -> DataFrame:
     # Stored once: the edge branches and the final labelling all read it.
     checkpoint_root(spark)
     nodes = raw.select(_node(F.col("field"), F.col("raw")).alias("node"), "field", "raw", "key").checkpoint()
-    linkable = nodes.where(F.length("key") >= MIN_SPELLING_KEY)
     # Representative node of each key: its smallest spelling.
-    reps = linkable.groupBy("field", "key").agg(F.min("node").alias("rep"))
-    same_key = linkable.join(reps, on=["field", "key"]).select(F.col("node").alias("src"), F.col("rep").alias("dst"))
+    reps = nodes.groupBy("field", "key").agg(F.min("node").alias("rep"))
+    same_key = nodes.join(reps, on=["field", "key"]).select(F.col("node").alias("src"), F.col("rep").alias("dst"))
 
-    variants = reps.select(
+    variants = reps.where(F.length("key") >= MIN_SPELLING_KEY).select(
         "field",
         "key",
         "rep",

@@ -119,7 +119,7 @@ def brute_spelling_families(values_by_field):
         for i, a in enumerate(values):
             for b in values[i + 1 :]:
                 ka, kb = spelling_key(a), spelling_key(b)
-                if len(ka) >= 4 and len(kb) >= 4 and within_one_edit(ka, kb):
+                if ka == kb or (len(ka) >= 4 and len(kb) >= 4 and within_one_edit(ka, kb)):
                     edges.append((a, b))
         for raw, family in brute_components(values, edges).items():
             want[(field, raw)] = family
@@ -135,7 +135,7 @@ def test_spelling_families_of_built_rows(spark, scratch):
         "ship", "shipp", "shippe", "shipped", "Shipped!", "SHIPPED",  # insertion chain and equal keys
         "abcd", "abce", "abcf", "xbcf",  # substitutions, chained
         "on hold", "On-Hold", "on_hold", "onhold",
-        "ups", "ups_", "UPS",  # keys under four characters never link
+        "ups", "ups_", "UPS", "usps", "up",  # short keys link only when equal
         "Délivré", "delivre", "délivrée",  # letters outside ASCII
         "pending", "pending", None, "", "  ",
         "12345", "12346", "1234", "word½", "word", "wor½d¼ab",
