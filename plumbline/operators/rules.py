@@ -89,3 +89,37 @@ def unstack_counts(agg: DataFrame, table_name: str, names: Sequence[str], keep:
         F.col("violations").cast("bigint").alias("violations"),
         F.col("__total").cast("bigint").alias("total_rows"),
     )
+
+
+def hotspots(df: DataFrame, rules: Sequence[Rule], dimensions: Sequence[str]) -> DataFrame:
+    """Values of ``dimensions`` whose rows break a rule more often than all rows do.
+
+    Output: ``rule, dimension, value, rows, violations, expected``, where
+    ``expected`` is the value's share of all violations by its share of the
+    rows. NULL is a value; values are given as text. One scan counts every
+    dimension, combined per value before the shuffle; the totals it is
+    compared with are one row per rule.
+    """
+    hits = [F.count_if(F.col(r.name)).alias(r.name) for r in rules]
+    flagged = df.select(*dimensions, *[r.hit().alias(r.name) for r in rules])
+    cells = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions])
+    by_value = (
+        flagged.select(F.inline(cells), *[r.name for r in rules])
+        .groupBy("dimension", "value")
+        .agg(F.count(F.lit(1)).alias("rows"), *hits)
+    )
+    names = [r.name for r in rules]
+    total = flagged.agg(F.count(F.lit(1)).alias("all_rows"), *hits)
+    total = total.unpivot("all_rows", names, "rule", "all_violations")
+    counts = by_value.unpivot(["dimension", "value", "rows"], names, "rule", "violations").where(F.col("violations") > 0)
+    # As decimals, since products of two row counts can pass 64 bits.
+    exact = {c: F.col(c).cast("decimal(19,0)") for c in ("rows", "violations", "all_rows", "all_violations")}
+    share = exact["rows"] * exact["all_violations"]
+    return (
+        counts.join(F.broadcast(total), "rule")
+        .where(exact["violations"] * exact["all_rows"] > share)
+        .select(
+            "rule", "dimension", "value", "rows", "violations",
+            (share.cast("double") / F.col("all_rows").cast("double")).alias("expected"),
+        )
+    )

@@ -166,6 +166,60 @@ def upsert_orders_from_feed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def changed_orders(table_rows: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Newest export row of each order that the table lacks or holds with other values.
+
+    Adds ``change`` ('insert' or 'update') and ``changed_fields``, the fields
+    whose new value none of the order's newest table rows has. Export rows older
+    than the order's newest table row change nothing.
+    """
+    columns = ["file_name", "row_no", "received_at", *ORDER_FIELD_NAMES]
+    new = (
+        feed_rows.where(F.col(KEY).isNotNull())
+        .groupBy(F.col(KEY).alias("__k"))
+        .agg(F.max_by(F.struct(*columns), F.struct("received_at", "row_no", "file_name")).alias("new"))
+    )
+    fields = sorted(f for f in ORDER_FIELD_NAMES if f != KEY)
+    # The largest pair of loading time and match tells whether any of the newest rows matches.
+    matches = [F.max(F.struct("loaded_at", F.col(f"new.{f}").eqNullSafe(F.col(f)).alias("same"))).alias(f) for f in fields]
+    met = new.join(table_rows, new["__k"] == table_rows[KEY], "left").groupBy("__k").agg(
+        F.first("new").alias("new"), F.max("loaded_at").alias("current"), *matches
+    )
+    known = F.col("current").isNotNull()
+    changed = F.array_compact(F.array(*[F.when(known & ~F.col(f"{f}.same"), F.lit(f)) for f in fields]))
+    return (
+        met.where(~known | (F.col("new.received_at") >= F.col("current")))
+        .select("new.*", F.when(known, "update").otherwise("insert").alias("change"), changed.alias("changed_fields"))
+        .where((F.col("change") == "insert") | (F.size("changed_fields") > 0))
+    )
+
+
+def order_feed_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the export into the order table by its changes alone, and report them.
+
+    The merged table is the order table plus a table of changed orders, which
+    :func:`merged_orders` reads as one. A merge appends the changes not yet
+    there, so unchanged orders are never written again and a repeated merge
+    writes nothing.
+    """
+    session.checkpoint_root(spark)
+    changes = changed_orders(shop_orders(spark, root), accepted_feed_rows(spark, root)).checkpoint()
+    path = session.job_dir(spark, "order_changes", root)
+    new = changes
+    if store.is_table(spark, path):
+        new = changes.join(store.read(spark, path, changes.schema), [*feedparse.FEED_KEY, KEY], "left_anti")
+    if not new.isEmpty():
+        new.write.mode("append").parquet(path)
+    return changes.select(KEY, "change", "changed_fields", F.col("received_at").alias("version_at"))
+
+
+def merged_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Newest version of every order, after the merges of :func:`order_feed_changes`."""
+    path = session.job_dir(spark, "order_changes", root)
+    changes = store.read(spark, path) if store.is_table(spark, path) else spark.createDataFrame([], ACCEPTED_SCHEMA)
+    return newest_versions(shop_orders(spark, root), changes)
+
+
 def dedupe_orders_latest(spark: SparkSession, root: str) -> DataFrame:
     """One row per order id, the most recently loaded, with its number of copies."""
     o = shop_orders(spark, root)

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline import session
 from plumbline.functions.numeric import floor_div
 from plumbline.functions.text import ORDER_ID_PATTERN, light_normalize, replace_all, replace_first, text_length
 from plumbline.functions import timestamps as ts
-from plumbline.operators import categorical, completeness, integrity, outliers, rules, uniqueness, validity
+from plumbline.operators import categorical, completeness, dependencies, integrity, numbering, outliers, rules, uniqueness, validity
 from plumbline.plans import order_rules
 from plumbline.sources.tables import (
     LINE_FIELD_NAMES,
@@ -203,8 +204,29 @@ def line_defect_flags(spark: SparkSession, root: str) -> DataFrame:
     return rules.flag_rows(flagged, line_rules, [KEY, "loaded_at"]).where(F.size("defects") > 0)
 
 
+# Order columns in which defects are looked for.
+HOTSPOT_DIMENSIONS = ("merchant_id", "sales_channel_type_id", "address_to_country", "shipment_carrier")
+
+
+def defect_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants, channels, countries and carriers with more than their share of a defect."""
+    return rules.hotspots(shop_orders(spark, root), order_rules.order_defect_rules(), HOTSPOT_DIMENSIONS)
+
+
 # ---------------------------------------------------------------- integrity
 
+def line_item_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every line with ``line_no``, which with the order id identifies it.
+
+    Lines are numbered by landing time first, so later ones leave the numbers
+    of earlier ones as they are.
+    """
+    order = ["loaded_at", "print_provider_id", "product_brand", "product_type", "item_status", "quantity"]
+    work = session.job_dir(spark, "line_item_order", root)
+    numbered = numbering.number_rows(order_lines(spark, root), KEY, order, "line_no", work)
+    return numbered.select(KEY, "line_no", *ORDER_LINES.fieldNames()[1:])
+
+
 def delivered_without_carrier(spark: SparkSession, root: str) -> DataFrame:
     """Carrier-less order rows paired with each of their lines that claim delivery."""
     return integrity.related_pairs(
@@ -331,6 +353,11 @@ def dependency_violations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dependency_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """How nearly each order field determines each other one."""
+    return dependencies.discover_dependencies(shop_orders(spark, root), ORDER_FIELD_NAMES)
+
+
 def _spelling_sources(spark: SparkSession, root: str):
     return [
         ("item_status", order_lines(spark, root), "item_status"),
