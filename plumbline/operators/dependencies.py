@@ -25,11 +25,12 @@ def discover_dependencies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     cells = [
         F.when(
             F.col(a).isNotNull() & F.col(b).isNotNull(),
-            F.struct(F.lit(i).alias("pair"), F.col(a).cast("string").alias("a"), F.col(b).cast("string").alias("b")),
+            F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")),
         )
         for i, (a, b) in enumerate(pairs)
     ]
-    joint = df.select(F.inline(F.array_compact(F.array(*cells)))).groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    texts = df.select(*[F.col(f).cast("string").alias(f) for f in fields])
+    joint = texts.select(F.inline(F.array_compact(F.array(*cells)))).groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("n"))
     sides = F.array(
         F.struct(F.lit(True).alias("first"), F.col("a").alias("value")),
         F.struct(F.lit(False).alias("first"), F.col("b").alias("value")),
