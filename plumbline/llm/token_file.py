@@ -37,6 +37,8 @@ SEGMENT_TOKENS = 1 << 20
 CACHE_PIECES = 300_000
 SIGNS = ",.!?;:"
 WORD = re.compile(rf"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{SIGNS}]?)")
+# The last word of a line and the first of the next.
+LINE_BREAK = re.compile(rf"{WORD.pattern}\n{WORD.pattern}")
 # Byte-level vocabularies write a byte as its Latin-1 character where that is
 # visible, and the other bytes, in order, as the characters from 256 on.
 HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -106,29 +108,33 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         self.signs = {"": b""} | dict(zip(SIGNS, self._encode(list(SIGNS))))
+        (self.newline,) = self._encode(["\n"])
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array("I", found.ids).tobytes()
 
+    def _word(self, word: str, space: str = chr(BYTE_SIGNS[0x20])) -> bytes:
+        """Ids of a word from the model alone, which knows bytes by their signs."""
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(space + written)]).tobytes()
+
     def _learn(self, pieces: set[str]) -> None:
         """Keeps the ids of the pieces, each with a space before it."""
-        words, others = {}, []
+        known, signs, others = self.known, self.signs, []
+        # Words, the signs behind them and single line breaks are always
+        # different tokens, so the model can take the words alone.
         for piece in pieces:
             if m := WORD.fullmatch(piece):
-                words.setdefault(m[1], []).append(m[2])
+                word, sign = m.groups()
+                known[piece] = (known.get(word) or self._word(word)) + signs[sign]
+            elif m := LINE_BREAK.fullmatch(piece):
+                last, sign, first, next_sign = m.groups()
+                before = (known.get(last) or self._word(last)) + signs[sign]
+                known[piece] = before + self.newline + self._word(first, "") + signs[next_sign]
             else:
                 others.append(piece)
-        # A word and the sign behind it are always different tokens, so the
-        # model can take the word alone; it knows bytes by their signs.
-        tokenize = self.tokenizer.model.tokenize
-        space = chr(BYTE_SIGNS[0x20])
-        for word, signs in words.items():
-            written = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
-            ids = array("I", [t.id for t in tokenize(space + written)]).tobytes()
-            for sign in signs:
-                self.known[word + sign] = ids + self.signs[sign]
-        self.known.update(zip(others, self._encode([" " + piece for piece in others])))
+        known.update(zip(others, self._encode([" " + piece for piece in others])))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [text_pieces(text) for text in texts]
