@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumbline.functions.numeric import floor_div
 from plumbline.functions.text import TIMESTAMP_LAYOUT_PATTERN, TIMESTAMP_SHAPE_PATTERN
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -17,11 +16,6 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def whole_hours_between(start: Column, end: Column) -> Column:
-    """end - start in whole hours, rounded down."""
-    return floor_div(micros_between(start, end), MICROS_PER_HOUR)
-
-
 def hours_between(start: Column, end: Column) -> Column:
     """end - start in fractional hours (DOUBLE)."""
     return micros_between(start, end) / F.lit(float(MICROS_PER_HOUR))

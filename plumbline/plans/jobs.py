@@ -112,6 +112,44 @@ AUDIT_RUN_CHECKS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "completeness_wide": orders.completeness_wide,
 }
 
+# Those of them that give one row of counts over all orders.
+ORDER_COUNT_CHECKS = (
+    "missing_shop_ids",
+    "delivered_before_fulfilled",
+    "zero_or_null_cost",
+    "negative_shipping",
+    "order_id_validity",
+    "timestamp_validity",
+)
+
+
+def order_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The order count checks side by side in one row, columns named ``<check>__<column>``.
+
+    Each value is a scalar subquery; Spark merges those over one table into a
+    single aggregate, so the orders are scanned once.
+    """
+    checks = {name: AUDIT_RUN_CHECKS[name](spark, root) for name in ORDER_COUNT_CHECKS}
+    cells = [df.select(c).scalar().alias(f"{name}__{c}") for name, df in checks.items() for c in df.columns]
+    return spark.range(1).select(*cells)
+
+
+def _shared_checks(spark: SparkSession, root: str, path: str) -> dict[str, DataFrame]:
+    """Checks that come from the same counts, which are stored under ``path`` first."""
+    stored = []
+    for name, counts in (("orders", order_counts(spark, root)), ("delivered", orders.delivered_counts(spark, root))):
+        store.overwrite(counts, os.path.join(path, name))
+        stored.append(store.read(spark, os.path.join(path, name)))
+    row, delivered = stored
+    found = {
+        check: row.select(*[F.col(c).alias(c.removeprefix(f"{check}__")) for c in row.columns if c.startswith(f"{check}__")])
+        for check in ORDER_COUNT_CHECKS
+    }
+    return found | {
+        "completeness_ranking": orders.completeness_ranking(spark, root, delivered),
+        "completeness_wide": orders.completeness_wide(spark, root, delivered),
+    }
+
 
 def order_audit_run(spark: SparkSession, root: str, run_id: str = "latest", concurrent_checks: int = 6) -> DataFrame:
     """Run every check, write each result to its own table and a run summary.
@@ -120,7 +158,8 @@ def order_audit_run(spark: SparkSession, root: str, run_id: str = "latest", conc
     mistyped column fails the run before any output is written. Outputs of
     the same ``run_id`` are overwritten, never appended to.
 
-    The checks are independent, so up to ``concurrent_checks`` of their write
+    Checks that need the same counts take them from one scan. The checks are
+    otherwise independent, so up to ``concurrent_checks`` of their write
     jobs are submitted at once from driver threads; the scheduler interleaves
     their tasks, which keeps executors busy while a small check finishes. Any
     failed check fails the run before the summary is written.
@@ -128,10 +167,11 @@ def order_audit_run(spark: SparkSession, root: str, run_id: str = "latest", conc
     shop_orders(spark, root)
     order_lines(spark, root)
     base = os.path.join(session.job_dir(spark, "order_audit_run", root), f"run={run_id}")
+    shared = _shared_checks(spark, root, os.path.join(base, "counts"))
 
     def write_check(name: str) -> str:
         path = os.path.join(base, "checks", name)
-        store.overwrite(AUDIT_RUN_CHECKS[name](spark, root), path)
+        store.overwrite(shared[name] if name in shared else AUDIT_RUN_CHECKS[name](spark, root), path)
         return path
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_checks)) as pool:

@@ -184,12 +184,6 @@ def audit_trend_by_load_day(spark: SparkSession, root: str) -> DataFrame:
     return o.unionByName(li)
 
 
-def order_defect_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Order rows that break at least one rule, with every broken rule named."""
-    flagged = rules.flag_rows(shop_orders(spark, root), order_rules.order_defect_rules(), [KEY, "loaded_at"])
-    return flagged.where(F.size("defects") > 0)
-
-
 def line_defect_flags(spark: SparkSession, root: str) -> DataFrame:
     """Line rows that break at least one line rule, with every broken rule named."""
     flagged = integrity.flag_unmatched(order_lines(spark, root), shop_orders(spark, root), KEY, "__orphan")
@@ -436,15 +430,23 @@ def _cohort_counts(spark: SparkSession, root: str, line_filter, grain: str = "pa
     return completeness.weighted_counts(weighted, ORDER_FIELD_NAMES)
 
 
-def completeness_wide(spark: SparkSession, root: str) -> DataFrame:
-    """Completeness of all 16 order fields over the delivered cohort, one row."""
-    return completeness.completeness_row(_cohort_counts(spark, root, delivered_line()), WIDE_NAMES)
+def delivered_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One row: size of the delivered cohort and how often each order field is set in it."""
+    return _cohort_counts(spark, root, delivered_line())
+
+
+def completeness_wide(spark: SparkSession, root: str, counts: DataFrame | None = None) -> DataFrame:
+    """Completeness of all 16 order fields over the delivered cohort, one row.
+
+    ``counts`` takes stored :func:`delivered_counts`, here and below.
+    """
+    return completeness.completeness_row(counts or delivered_counts(spark, root), WIDE_NAMES)
 
 
-def completeness_ranking(spark: SparkSession, root: str) -> DataFrame:
+def completeness_ranking(spark: SparkSession, root: str, counts: DataFrame | None = None) -> DataFrame:
     """Order fields ranked by completeness over the delivered cohort, least first."""
     fields = [f for f in ORDER_FIELD_NAMES if f not in RANKING_EXCLUDED]
-    return completeness.completeness_ranking(_cohort_counts(spark, root, delivered_line()), fields)
+    return completeness.completeness_ranking(counts or delivered_counts(spark, root), fields)
 
 
 def completeness_successful(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -108,6 +109,20 @@ def test_audit_run_counts_match_checks(spark, sf001):
     assert again == summary
 
 
+def test_audit_run_shares_its_counts(spark, sf001):
+    counts = jobs.order_counts(spark, sf001)
+    counts.collect()
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    # Every subquery shows the one merged aggregate over the orders.
+    assert len(set(re.findall(r"Relation \[.*", plan))) == 1
+    jobs.order_audit_run(spark, sf001)
+    written = f"{jobs.session.job_dir(spark, 'order_audit_run', sf001)}/run=latest/checks"
+    for name in (*jobs.ORDER_COUNT_CHECKS, "completeness_ranking", "completeness_wide"):
+        want = jobs.AUDIT_RUN_CHECKS[name](spark, sf001)
+        got = spark.read.parquet(f"{written}/{name}")
+        assert got.columns == want.columns and sorted(got.collect()) == sorted(want.collect())
+
+
 def test_defect_flags_agree_with_rule_counts(spark, sf001):
     flags = jobs.order_defect_flags(spark, sf001)
     exploded = flags.select(F.explode("defects").alias("rule")).groupBy("rule").count()
