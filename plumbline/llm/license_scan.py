@@ -1,10 +1,10 @@
 """Licence notices in texts, by similarity to known wordings.
 
 A passage and a template are compared as sets of word pairs by the Dice
-coefficient, twice the pairs in common over the pairs of both. Two sets whose
-sizes differ too much can't reach the threshold, so most templates need no
-comparison. Nor do passages without any of the words that every match must
-share; those words follow from the templates.
+coefficient, twice the pairs in common over the pairs of both. A text that has
+too few of a template's pairs can't reach the threshold anywhere, so most
+templates need no comparison. Nor do texts without any of the words that every
+match must share; those words follow from the templates.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from plumbline.llm.license_templates import TEMPLATES
 LEAST_DICE = 0.8
 # Too common in other texts to tell licences apart.
 COMMON_WORDS = {"a", "and", "by", "in", "is", "of", "or", "that", "the", "this", "to"}
+SEPARATORS = r"[^\p{L}\p{N}]+"
 Pairs = set[tuple[str, str]]
 
 
@@ -44,10 +45,29 @@ def marker_words(templates: Sequence[Pairs], least_dice: float) -> list[str]:
     return sorted(markers)
 
 
-def _pairs(passage: Column) -> Column:
-    words = F.filter(F.split(F.lower(passage), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    joined = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.array_compact(joined))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _pairs(text: Column) -> Column:
+    """Neighbouring words of a text, in order."""
+    words = F.transform(F.filter(F.split(text, SEPARATORS), lambda w: w != ""), F.lower)
+    return _let(words, lambda w: F.array_compact(F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b))))
+
+
+def _passages(parts: Column) -> Column:
+    """First pair and number of pairs of each line and paragraph and of the whole text, given its words with what follows them."""
+
+    def between(breaks: str) -> Column:
+        ends = F.array_compact(F.transform(parts, lambda part, i: F.when(part.rlike(breaks), i + 1)))
+        return _let(
+            F.concat(F.array(F.lit(0)), ends, F.array(F.size(parts))),
+            lambda cuts: F.transform(cuts, lambda cut, i: F.struct(cut.alias("at"), (F.get(cuts, i + 1) - cut - 1).alias("n"))),
+        )
+
+    whole = F.array(F.struct(F.lit(0).alias("at"), (F.size(parts) - 1).alias("n")))
+    return F.array_distinct(F.filter(F.concat(between(r"\n"), between(r"\n\s*\n"), whole), lambda p: p["n"] > 0))
 
 
 def license_notices(
@@ -55,31 +75,94 @@ def license_notices(
 ) -> DataFrame:
     """``docs`` with ``licenses``, an array of ``dice, license, passage``.
 
-    Passages are the lines of a text, its paragraphs, and the text as a whole.
-    Each counts once, with its most similar template; of equally similar ones,
-    the last by name. NULL and empty texts have an empty array.
+    Each template is compared with the lines of a text, its paragraphs, the
+    text as a whole, and every run of as many words as the template has, across
+    all breaks. A passage reaches from the first to the last word pair in common.
+    Of passages that cover each other by more than half, the one with most pairs
+    in common counts, then the most similar, then the last by name. Equal
+    passages count once. NULL and empty texts have an empty array.
     """
-    sets = [(name, template_pairs(text)) for name, text in templates]
+    sets = [(name, template_pairs(text), len(re.findall(r"[^\W_]+", text)) - 1) for name, text in templates]
+    share = least_dice / (2 - least_dice)
     known = F.from_json(
-        F.lit(json.dumps([{"license": name, "pairs": sorted(map(" ".join, pairs))} for name, pairs in sets])),
-        "array<struct<license: string, pairs: array<string>>>",
+        F.lit(
+            json.dumps(
+                [
+                    {"license": name, "pairs": sorted(map(" ".join, pairs)), "run": run, "least": math.ceil(len(pairs) * share - 1e-9)}
+                    for name, pairs, run in sets
+                ]
+            )
+        ),
+        "array<struct<license: string, pairs: array<string>, run: int, least: int>>",
     )
-    marker = rf"\b(?:{'|'.join(marker_words([pairs for _, pairs in sets], least_dice))})\b"
-    ratio = (2 - least_dice) / least_dice
+    all_pairs = sorted({" ".join(pair) for _, pairs, _ in sets for pair in pairs})
+    marker = rf"\b(?:{'|'.join(marker_words([pairs for _, pairs, _ in sets], least_dice))})\b"
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    passages = F.array_distinct(F.concat(F.split(text, "\r?\n"), F.split(text, r"\r?\n\s*\n"), F.array(text)))
-
-    def best(passage: Column) -> Column:
-        n, size = F.size(passage["pairs"]), lambda t: F.size(t["pairs"])
-        candidates = F.filter(known, lambda t: (size(t) <= n * ratio) & (n <= size(t) * ratio))
-        dice = lambda t: 2 * F.size(F.array_intersect(t["pairs"], passage["pairs"])) / (size(t) + n)
-        return F.array_max(
-            F.transform(candidates, lambda t: F.struct(dice(t).alias("dice"), t["license"].alias("license"), passage["text"].alias("passage")))
+    none = F.array().cast("array<struct<dice: double, license: string, passage: string>>")
+
+    def compared(t: Column, pairs: Column, hits: Column, passages: Column) -> Column:
+        """Passages that are similar enough to one template."""
+
+        def runs(places: Column) -> Column:
+            # A run that starts with a pair in common has as many of them as any other around it.
+            full = F.filter(places, lambda at, i: F.get(places, i + t["least"] - 1) < at + t["run"])
+            return F.transform(full, lambda at: F.struct(F.greatest(F.least(at, F.size(pairs) - t["run"]), F.lit(0)).alias("at"), t["run"].alias("n")))
+
+        def match(p: Column, places: Column) -> Column:
+            inside = F.filter(places, lambda at: (at >= p["at"]) & (at < p["at"] + p["n"]))
+            return _let(
+                F.struct(F.array_distinct(F.slice(pairs, p["at"] + 1, p["n"])).alias("pairs"), inside.alias("inside")),
+                lambda x: _let(
+                    F.size(F.array_intersect(t["pairs"], x["pairs"])),
+                    lambda shared: F.struct(
+                        shared.alias("shared"),
+                        (2 * shared / (F.size(t["pairs"]) + F.size(x["pairs"]))).alias("dice"),
+                        t["license"].alias("license"),
+                        (-F.array_min(x["inside"])).alias("before"),
+                        (F.array_max(x["inside"]) + 2).alias("end"),
+                    ),
+                ),
+            )
+
+        def similar(places: Column) -> Column:
+            long_enough = F.filter(passages, lambda p: p["n"] >= t["least"])
+            tried = F.array_distinct(F.concat(long_enough, runs(places)))
+            return F.filter(F.transform(tried, lambda p: match(p, places)), lambda m: m["dice"] >= least_dice)
+
+        return _let(F.transform(F.filter(hits, lambda h: F.array_contains(t["pairs"], h["pair"])), lambda h: h["at"]), similar)
+
+    def same(a: Column, b: Column) -> Column:
+        common = F.least(a["end"], b["end"]) + F.least(a["before"], b["before"])
+        return 2 * common > F.least(a["end"] + a["before"], b["end"] + b["before"])
+
+    def separate(found: Column) -> Column:
+        ranked = F.sort_array(F.array_distinct(found), asc=False)
+        return F.aggregate(
+            ranked, F.slice(ranked, 1, 0), lambda kept, m: F.when(F.exists(kept, lambda k: same(k, m)), kept).otherwise(F.array_append(kept, m))
         )
 
-    marked = F.filter(passages, lambda p: F.lower(p).rlike(marker))
-    compared = F.transform(marked, lambda p: F.struct(p.alias("text"), _pairs(p).alias("pairs")))
-    found = F.filter(F.transform(compared, best), lambda m: m["dice"] >= least_dice)
-    # Most texts have no marker at all and are done after one search.
-    none = F.array().cast("array<struct<dice: double, license: string, passage: string>>")
-    return docs.withColumn("licenses", F.when(F.lower(text).rlike(marker), found).otherwise(none))
+    def notices(pairs: Column, close: Column) -> Column:
+        hits = F.filter(F.transform(pairs, lambda p, i: F.struct(p.alias("pair"), i.alias("at"))), lambda h: h["pair"].isin(all_pairs))
+
+        def located(parts: Column) -> Column:
+            found = _let(
+                F.struct(hits.alias("hits"), _passages(parts).alias("passages")),
+                lambda x: F.flatten(F.transform(close, lambda t: compared(t, pairs, x["hits"], x["passages"]))),
+            )
+            passage = lambda m: F.regexp_replace(F.array_join(F.slice(parts, 1 - m["before"], m["end"] + m["before"]), ""), r"\s+[^\p{L}\p{N}]*$", "")
+            return F.array_distinct(
+                F.transform(_let(found, separate), lambda m: F.struct(m["dice"].alias("dice"), m["license"].alias("license"), passage(m).alias("passage")))
+            )
+
+        return _let(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0)), located)
+
+    def scanned(pairs: Column) -> Column:
+        # Most texts have too few pairs of any template, wherever they stand.
+        close = _let(
+            F.array_intersect(F.lit(all_pairs), pairs),
+            lambda present: F.filter(known, lambda t: F.size(F.array_intersect(t["pairs"], present)) >= t["least"]),
+        )
+        return _let(close, lambda c: F.when(F.size(c) > 0, notices(pairs, c)).otherwise(none))
+
+    # Texts without any marker are done after one search.
+    return docs.withColumn("licenses", F.when(F.lower(text).rlike(marker), _let(_pairs(text), scanned)).otherwise(none))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from plumbline.llm.license_scan import license_notices, marker_words, template_pairs
-from plumbline.llm.license_templates import APACHE_NOTICE, MIT_GRANT, TEMPLATES
+from plumbline.llm.license_templates import APACHE_NOTICE, GPL_NOTICE, MIT_GRANT, TEMPLATES
 
 
 def best(passage: str) -> tuple[float, str]:
@@ -34,6 +34,29 @@ def test_notices_inside_texts(spark):
     assert license_notices(docs.limit(0)).count() == 0
 
 
+def test_notices_across_and_within_lines(spark):
+    mit = MIT_GRANT.replace("conditions:\n", "conditions:\n\n").replace("the Software. THE", "the Software.\n\nTHE").replace("\nthe Software.\n", " the Software.\n")
+    gpl = GPL_NOTICE.replace("later version. ", "later version.\n\n")
+    assert mit.count("\n\n") == 2 and gpl.count("\n\n") == 1
+    prose = "some words of other prose about the weather in the hills " * 20
+    texts = [
+        "Copyright 2020 Foo. Released under the MIT License.",
+        f"{prose}\n\n{mit}\n\n{prose}",
+        f"{prose}\n{gpl}\n{prose}",
+        f"{prose}Released under the MIT License. Licensed under CC BY 4.0. {prose}",
+        prose + "under the general public",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: sorted((m["license"], m["dice"], m["passage"]) for m in r["licenses"]) for r in license_notices(docs).collect()}
+    assert got == {
+        0: [("MIT", 1.0, "Released under the MIT License.")],
+        1: [("MIT", 1.0, mit)],
+        2: [("GPL-3.0", 1.0, gpl)],
+        3: [("CC-BY-4.0", 1.0, "Licensed under CC BY 4.0."), ("MIT", 1.0, "Released under the MIT License.")],
+        4: [],
+    }
+
+
 def test_every_match_has_a_marker():
     sets = [template_pairs(text) for _, text in TEMPLATES]
     markers = set(marker_words(sets, 0.8))
