@@ -3,8 +3,9 @@
 Every text is searched for credentials, then unwrapped: URL escapes, Unicode
 escapes, base64 runs and compressed data become new layers, which wait in a
 worklist until they too are searched and unwrapped. A layer that was seen
-before is skipped, so data that unpacks to itself ends the loop. Each layer
-knows where its characters came from, so every find has a span in the text.
+before at the same place is skipped, so data that unpacks to itself ends the
+loop. Each layer knows where its characters came from, so every find has a span
+in the text.
 """
 
 from __future__ import annotations
@@ -136,10 +137,12 @@ def _decoded(layer: Layer, m: re.Match, seen: set) -> Layer | bool | None:
         data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
     except binascii.Error:
         return None
+    start, end = layer.span(*m.span())
     while (inner := _unpacked(data)) is not None:
         if len(inner) > MAX_UNPACKED:
             return True
-        if (mark := hash(inner)) in seen:
+        # Equal bytes and text have equal hashes; the type keeps them apart.
+        if (mark := hash((bytes, inner, start))) in seen:
             return None
         seen.add(mark)
         data = inner
@@ -147,7 +150,6 @@ def _decoded(layer: Layer, m: re.Match, seen: set) -> Layer | bool | None:
         text = data.decode()
     except UnicodeDecodeError:
         return None
-    start, end = layer.span(*m.span())
     return Layer(text, np.full(len(text), start), np.full(len(text), end))
 
 
