@@ -10,7 +10,6 @@ in the text.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import lzma
@@ -39,8 +38,15 @@ URL_ESCAPES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
 URL_ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
 UNICODE_ESCAPES = re.compile(r"(?:\\(?:u005[cC])*(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}|U000[0-9A-Fa-f]{5}))+")
 UNICODE_ESCAPE = re.compile(r"\\(?:u005[cC])*(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2})|U([0-9A-Fa-f]{8}))")
-# Encoded data may be wrapped at 60 characters or more.
-BASE64 = re.compile(r"(?:[A-Za-z0-9+/_-]{60,}\r?\n)*[A-Za-z0-9+/_-]{16,}={0,2}")
+# Encoded data may be wrapped at 60 characters or more. A shorter last line
+# counts if it is padded or nothing but a closing sign follows it.
+BASE64 = re.compile(
+    r"""(?:[A-Za-z0-9+/_-]{60,}+\r?\n)++[A-Za-z0-9+/_-]{1,15}+(?:={1,2}|(?![^\r\n"'`<)\]}]))"""
+    r"""|(?:[A-Za-z0-9+/_-]{60,}+\r?\n)*[A-Za-z0-9+/_-]{16,}={0,2}"""
+)
+# Every find, escape and encoded run is ASCII, and the shortest that can hold a
+# find has twelve characters ("token=" and a value), so other bytes only separate.
+READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12,}")
 
 # A layer that unpacks to more than this is reported as a find of its own.
 MAX_UNPACKED = 64 << 20
@@ -67,11 +73,8 @@ def base_finds(text: str) -> list[tuple[int, int, int]]:
     return sorted(finds)
 
 
-def _url_text(escapes: str) -> str | None:
-    try:
-        return bytes(int(x, 16) for x in URL_ESCAPE.findall(escapes)).decode()
-    except UnicodeDecodeError:
-        return None
+def _url_text(escapes: str) -> str:
+    return bytes(int(x, 16) for x in URL_ESCAPE.findall(escapes)).decode(errors="replace")
 
 
 def _unicode_text(escapes: str) -> str | None:
@@ -105,6 +108,10 @@ def _unescaped(layer: Layer, escapes: re.Pattern, decode) -> Layer | None:
     return Layer("".join(parts), np.concatenate(starts), np.concatenate(ends))
 
 
+def _zstd() -> zstandard.ZstdDecompressionObj:
+    return zstandard.ZstdDecompressor().decompressobj()
+
+
 UNPACKERS = {
     b"\x1f\x8b": lambda: zlib.decompressobj(31),
     b"\x78\x01": zlib.decompressobj,
@@ -113,44 +120,66 @@ UNPACKERS = {
     b"\x78\xda": zlib.decompressobj,
     b"BZh": bz2.BZ2Decompressor,
     b"\xfd7zXZ": lzma.LZMADecompressor,
+    b"\x28\xb5\x2f\xfd": _zstd,
 }
+SIGN = re.compile(b"|".join(map(re.escape, UNPACKERS)))
+# Packed bytes taken at a time; what came out before a damaged place is kept.
+STEP = 1024
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """Decompressed data, up to one byte over the limit; ``None`` if it isn't compressed."""
+def _member(data: bytes, at: int, sign: bytes, room: int) -> tuple[bytes, int | None]:
+    """What the compressed data at a place unpacks to, up to ``room`` bytes or a little more, and its end if it is whole."""
+    unpacker, out, size = UNPACKERS[sign](), [], 0
+    limit = () if UNPACKERS[sign] is _zstd else (room,)
     try:
-        if data.startswith(b"\x28\xb5\x2f\xfd"):
-            with zstandard.ZstdDecompressor().stream_reader(data) as reader:
-                return reader.read(MAX_UNPACKED + 1)
-        for sign, start in UNPACKERS.items():
-            if data.startswith(sign):
-                return start().decompress(data, MAX_UNPACKED + 1)
+        while at < len(data) and size < room:
+            out.append(unpacker.decompress(data[at : at + STEP], *limit))
+            size, at = size + len(out[-1]), at + STEP
+            if unpacker.eof:
+                return b"".join(out), min(at, len(data)) - len(unpacker.unused_data)
     except (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError, ValueError):
         pass
-    return None
-
-
-def _decoded(layer: Layer, m: re.Match, seen: set) -> Layer | bool | None:
-    """The text in a base64 run, ``True`` if it unpacks to too much, ``None`` if it holds no text."""
+    return b"".join(out), None
+
+
+def _unpacked(data: bytes) -> Iterator[bytes | None]:
+    """Each stretch of compressed data, its members joined; ``None`` for one that unpacks to too much."""
+    parts, size, end, at = [], 0, None, 0
+    while m := SIGN.search(data, at):
+        # Members may have zeros between them.
+        if end is None or data[end : m.start()].strip(b"\0"):
+            if parts:
+                yield b"".join(parts)
+            parts, size = [], 0
+        part, end = _member(data, m.start(), m[0], MAX_UNPACKED + 1 - size)
+        parts, size, at = parts + [part] if part else parts, size + len(part), end or m.start() + 1
+        if size > MAX_UNPACKED:
+            yield None
+            parts, size, end = [], 0, None
+    if parts:
+        yield b"".join(parts)
+
+
+def _decoded(layer: Layer, m: re.Match, seen: set) -> Iterator[Layer | None]:
+    """The readable text in a base64 run and in all that it unpacks to; ``None`` for data that unpacks to too much."""
     run = re.sub(r"[\r\n=]", "", m[0]).replace("-", "+").replace("_", "/")
-    try:
-        data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
-    except binascii.Error:
-        return None
     start, end = layer.span(*m.span())
-    while (inner := _unpacked(data)) is not None:
-        if len(inner) > MAX_UNPACKED:
-            return True
+    # Letters and signs before the data may belong to the run, so it is read from each of four places.
+    work = [binascii.a2b_base64(run[k : len(run) - ((len(run) - k) % 4 == 1)] + "=" * (-(len(run) - k) % 4 % 3)) for k in range(4)]
+    while work:
+        data = work.pop()
         # Equal bytes and text have equal hashes; the type keeps them apart.
-        if (mark := hash((bytes, inner, start))) in seen:
-            return None
+        if (mark := hash((bytes, data, start))) in seen:
+            continue
         seen.add(mark)
-        data = inner
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return Layer(text, np.full(len(text), start), np.full(len(text), end))
+        if readable := READABLE.findall(data):
+            text = b"\0".join(readable).decode("ascii")
+            yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
+        for inner in _unpacked(data):
+            if inner is None:
+                yield None
+            else:
+                work.append(inner)
 
 
 def all_finds(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -171,11 +200,10 @@ def all_finds(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, in
         if "\\" in layer.text:
             work.append(_unescaped(layer, UNICODE_ESCAPES, _unicode_text))
         for m in BASE64.finditer(layer.text):
-            inner = _decoded(layer, m, seen)
-            if inner is True:
-                a, b = layer.span(*m.span())
-                finds.add((a, KINDS.index("oversized"), b))
-            else:
+            for inner in _decoded(layer, m, seen):
+                if inner is None:
+                    a, b = layer.span(*m.span())
+                    finds.add((a, KINDS.index("oversized"), b))
                 work.append(inner)
         work = [x for x in work if x is not None]
     return sorted(finds)
