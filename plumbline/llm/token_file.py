@@ -97,7 +97,8 @@ class PieceEncoder:
 
     The tokenizer never joins a space with what stands before it when a
     character other than white space follows, so texts are cut there and each
-    different piece is encoded once.
+    different piece is encoded once. Texts that hold a token added to the
+    vocabulary, such as an end mark, aren't cut.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -105,7 +106,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.signs = {"": b""} | dict(zip(SIGNS, self._encode(list(SIGNS))))
         (self.newline,) = self._encode(["\n"])
@@ -137,7 +138,7 @@ class PieceEncoder:
         known.update(zip(others, self._encode([" " + piece for piece in others])))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [text_pieces(text) for text in texts]
+        cut = [(text, []) if any(token in text for token in self.added) else text_pieces(text) for text in texts]
         found = [list(map(self.known.get, rest)) for _, rest in cut]
         gaps = [i for i, ids in enumerate(found) if None in ids]
         new = {piece for i in gaps for piece, ids in zip(cut[i][1], found[i]) if ids is None}

@@ -27,7 +27,11 @@ def test_pieces_give_the_tokenizers_ids():
     signs = [" ", " ", "\n", "\t", "a", "word", "é", "1", "'s", "!", ",", " ", "　", "字", "\r", "<|endoftext|>", "\x1c", "\x85"]
     texts = ["".join(draw.choice(signs) for _ in range(draw.randrange(0, 30))) for _ in range(3000)]
     plain = Tokenizer.from_file(FILE)
-    plain.encode_special_tokens = True
+    want = [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in PieceEncoder(FILE).encode(texts)] == want
+    assert 50256 in PieceEncoder(FILE).encode(["some words <|endoftext|> and more"])[0]
+    # Most texts above hold the added token; these are all cut.
+    texts = [text.replace("<|endoftext|>", "<|") for text in texts]
     want = [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
     assert [x.tolist() for x in PieceEncoder(FILE).encode(texts)] == want
 
