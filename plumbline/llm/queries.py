@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm import contamination, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_file, toxicity
+from plumbline.llm import bpe, contamination, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_file, toxicity
 from plumbline.llm.labelled import in_fold
 from plumbline.llm.license_scan import license_notices
 from plumbline.llm.repeated_lines import drop_repeated_lines
@@ -53,6 +53,22 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return token_file.token_documents(spark, path)
 
 
+def document_encodings(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the text they decode to.
+
+    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    coded = bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return bpe.decode_ids(coded.drop("text"), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; one label in four is held out for measuring it."""
     held_out = in_fold("doc_id", 4, 2)
