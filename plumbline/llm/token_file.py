@@ -13,12 +13,7 @@ again leaves no half-written file, and any store that Spark writes to serves.
 
 from __future__ import annotations
 
-import functools
-import itertools
-import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,22 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plumbline.llm.bpe import worker_pairs
 from plumbline.llm.storage import small_side
 
 END_ID = 2
 # A segment ends with the document that brings it to this many tokens.
 SEGMENT_TOKENS = 1 << 20
-# Pieces of text that a worker keeps the ids of.
-CACHE_PIECES = 300_000
-SIGNS = ",.!?;:"
-WORD = re.compile(rf"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{SIGNS}]?)")
-# The last word of a line and the first of the next.
-LINE_BREAK = re.compile(rf"{WORD.pattern}\n{WORD.pattern}")
-# Byte-level vocabularies write a byte as its Latin-1 character where that is
-# visible, and the other bytes, in order, as the characters from 256 on.
-HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-BYTE_SIGNS = dict(zip(HIDDEN_BYTES, range(256, 256 + len(HIDDEN_BYTES))))
-SPACE_RUN = re.compile(r" (?:\s|$)")
 # Bits of a bitmap that one entry of its directory covers.
 RANK_BLOCK = 512
 
@@ -92,88 +77,6 @@ def decode_levels(levels: list) -> np.ndarray:
     return ids
 
 
-class PieceEncoder:
-    """Token ids of texts, with the ids of pieces seen before kept.
-
-    The tokenizer never joins a space with what stands before it when a
-    character other than white space follows, so texts are cut there and each
-    different piece is encoded once. Texts that hold a token added to the
-    vocabulary, such as an end mark, aren't cut.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.signs = {"": b""} | dict(zip(SIGNS, self._encode(list(SIGNS))))
-        (self.newline,) = self._encode(["\n"])
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield array("I", found.ids).tobytes()
-
-    def _word(self, word: str, space: str = chr(BYTE_SIGNS[0x20])) -> bytes:
-        """Ids of a word from the model alone, which knows bytes by their signs."""
-        written = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(space + written)]).tobytes()
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Keeps the ids of the pieces, each with a space before it."""
-        known, signs, others = self.known, self.signs, []
-        # Words, the signs behind them and single line breaks are always
-        # different tokens, so the model can take the words alone.
-        for piece in pieces:
-            if m := WORD.fullmatch(piece):
-                word, sign = m.groups()
-                known[piece] = (known.get(word) or self._word(word)) + signs[sign]
-            elif m := LINE_BREAK.fullmatch(piece):
-                last, sign, first, next_sign = m.groups()
-                before = (known.get(last) or self._word(last)) + signs[sign]
-                known[piece] = before + self.newline + self._word(first, "") + signs[next_sign]
-            else:
-                others.append(piece)
-        known.update(zip(others, self._encode([" " + piece for piece in others])))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [(text, []) if any(token in text for token in self.added) else text_pieces(text) for text in texts]
-        found = [list(map(self.known.get, rest)) for _, rest in cut]
-        gaps = [i for i, ids in enumerate(found) if None in ids]
-        new = {piece for i in gaps for piece, ids in zip(cut[i][1], found[i]) if ids is None}
-        self._learn(new)
-        for i in gaps:
-            found[i] = map(self.known.__getitem__, cut[i][1])
-        firsts = self._encode([first for first, _ in cut])
-        ids = [np.frombuffer(first + b"".join(rest), "<u4") for first, rest in zip(firsts, found)]
-        if len(self.known) > CACHE_PIECES:
-            # The first pieces to come are the frequent ones; they stay.
-            for piece in new:
-                del self.known[piece]
-        return ids
-
-
-def text_pieces(text: str) -> tuple[str, list[str]]:
-    """The text cut at each space that a character other than white space follows: the first piece and the others."""
-    first, *rest = text.split(" ")
-    if not SPACE_RUN.search(text):
-        return first, rest
-    pieces = [first]
-    for part in rest:
-        if part and not part[0].isspace():
-            pieces.append(part)
-        else:
-            pieces[-1] += " " + part
-    return pieces[0], pieces[1:]
-
-
-@functools.cache
-def worker_encoder(tokenizer_file: str) -> PieceEncoder:
-    """One encoder for all tasks of a Python worker."""
-    return PieceEncoder(tokenizer_file)
-
-
 def _pack(tokenizer_file: str, end_id: int, schema: pa.Schema):
     def segment(part: int, number: int, ids: list, tokens: list[np.ndarray]) -> pa.RecordBatch:
         levels = encode_levels(np.concatenate(tokens))
@@ -188,15 +91,14 @@ def _pack(tokenizer_file: str, end_id: int, schema: pa.Schema):
         return pa.RecordBatch.from_pylist([row], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = worker_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encode, part, number = worker_pairs(tokenizer_file).encode, TaskContext.get().partitionId(), 0
         ids, tokens, size = [], [], 0
         for batch in batches:
             for at in range(0, len(batch), 256):
                 block = batch.slice(at, 256)
-                texts = [t or "" for t in block.column(1).to_pylist()]
-                for doc_id, found in zip(block.column(0).to_pylist(), encoder.encode(texts)):
+                for doc_id, text in zip(block.column(0).to_pylist(), block.column(1).to_pylist()):
                     ids.append(doc_id)
-                    tokens.append(np.append(found, np.uint32(end_id)))
+                    tokens.append(np.append(encode(text or ""), np.uint32(end_id)))
                     size += len(tokens[-1])
                     if size >= SEGMENT_TOKENS:
                         yield segment(part, number, ids, tokens)

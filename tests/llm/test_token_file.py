@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from plumbline.llm.token_file import PieceEncoder, decode_levels, encode_levels, token_at, token_documents, write_token_file
+from plumbline.llm.token_file import decode_levels, encode_levels, token_at, token_documents, write_token_file
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -22,20 +22,6 @@ def test_levels_round_trip():
         assert [token_at(levels, i) for i in range(len(ids))] == ids
 
 
-def test_pieces_give_the_tokenizers_ids():
-    draw = random.Random(2)
-    signs = [" ", " ", "\n", "\t", "a", "word", "é", "1", "'s", "!", ",", " ", "　", "字", "\r", "<|endoftext|>", "\x1c", "\x85"]
-    texts = ["".join(draw.choice(signs) for _ in range(draw.randrange(0, 30))) for _ in range(3000)]
-    plain = Tokenizer.from_file(FILE)
-    want = [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
-    assert [x.tolist() for x in PieceEncoder(FILE).encode(texts)] == want
-    assert 50256 in PieceEncoder(FILE).encode(["some words <|endoftext|> and more"])[0]
-    # Most texts above hold the added token; these are all cut.
-    texts = [text.replace("<|endoftext|>", "<|") for text in texts]
-    want = [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
-    assert [x.tolist() for x in PieceEncoder(FILE).encode(texts)] == want
-
-
 def test_documents_read_back(spark, scratch):
     texts = ["b a", None, "", "same", "same", "x " * 50_000, "naïve text, here."]
     docs = spark.createDataFrame([(9 - i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, part int")
