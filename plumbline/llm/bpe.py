@@ -16,13 +16,13 @@ from __future__ import annotations
 import functools
 import json
 import re
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from plumbline.llm.storage import free_name, stored
 
@@ -30,6 +30,8 @@ from plumbline.llm.storage import free_name, stored
 PART_CHARS = 1 << 15
 # Tokens on each side of a cut that are encoded anew at first.
 WINDOW_TOKENS = 4
+# Rows that a worker encodes or decodes before it hands them on.
+ROWS_AT_ONCE = 256
 # How byte-level tokenizers split a text before they merge pairs.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Byte-level vocabularies write a byte as its Latin-1 character where that is
@@ -49,7 +51,6 @@ class BytePairs:
 
     def __init__(self, tokenizer_file: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(tokenizer_file, encoding="utf-8") as file:
             settings = json.load(file)
@@ -66,7 +67,14 @@ class BytePairs:
         self.coding = tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
         self.bytes_of = {i: word for word, i in ranks.items()} | {i: text.encode() for text, i in added.items()}
         self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
-        self.split = Tokenizer.from_file(tokenizer_file).pre_tokenizer.pre_tokenize_str
+        self.tokenizer_file = tokenizer_file
+
+    @functools.cached_property
+    def split(self) -> Callable[[str], list]:
+        """The tokenizer's own splitter, which few texts need."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.tokenizer_file).pre_tokenizer.pre_tokenize_str
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; tokens added to the vocabulary count where they stand in it."""
@@ -162,25 +170,23 @@ def worker_pairs(tokenizer_file: str) -> BytePairs:
     return BytePairs(tokenizer_file)
 
 
-def id_lists(found: list) -> pa.Array:
+def id_lists(found: list[np.ndarray] | list[list[int]]) -> pa.Array:
     """Lists of ids as an Arrow column."""
     ends = np.cumsum([0, *map(len, found)], dtype="int32")
-    flat = np.concatenate([np.empty(0, "int32"), *found]).astype("int32")
+    flat = np.concatenate([np.empty(0, "int32"), *found], dtype="int32", casting="unsafe")
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
-def _encoder(tokenizer_file: str) -> Callable[..., Column]:
-    @F.arrow_udf("array<int>")
-    def encode(run: pa.Array, text: pa.Array) -> pa.Array:
-        pairs = worker_pairs(tokenizer_file)
-        return id_lists(
-            [
-                pairs.encode(part or "") if number is None else pairs.encode_unsplit(part.encode())
-                for number, part in zip(run.to_pylist(), text.to_pylist())
-            ]
-        )
+def with_column(df: DataFrame, name: str, kind: DataType, values: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """``df`` with a column made from a few rows at a time, so that a worker never holds the ids of a whole batch."""
 
-    return encode
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([*rows.columns, values(rows)], names=[*rows.schema.names, name])
+
+    return df.mapInArrow(run, StructType([*df.schema.fields, StructField(name, kind)]))
 
 
 def _cutter(tokenizer_file: str) -> Callable[..., Column]:
@@ -221,17 +227,27 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", i
     ``tokenizer_file``, so it must lie at the same place on each.
     """
     text, name = F.col(f"`{text_col}`"), free_name(docs, ids_col)
-    encode = _encoder(tokenizer_file)
     short = F.coalesce(F.length(text), F.lit(0)) <= PART_CHARS
-    done = docs.where(short).withColumn(name, encode(F.lit(None).cast("int"), text))
+    place = docs.columns.index(text_col)
+
+    def encode(rows: pa.RecordBatch) -> pa.Array:
+        pairs = worker_pairs(tokenizer_file)
+        return id_lists([pairs.encode(found.as_py() or "") for found in rows.column(place)])
 
+    def encode_part(rows: pa.RecordBatch) -> pa.Array:
+        pairs = worker_pairs(tokenizer_file)
+        parts = zip(rows.column("run").to_pylist(), rows.column("text").to_pylist())
+        return id_lists([pairs.encode(part) if run is None else pairs.encode_unsplit(part.encode()) for run, part in parts])
+
+    ids = ArrayType(IntegerType())
+    done = with_column(docs.where(short), name, ids, encode)
     # Kept as a table, so that the number given to a row stays with it.
-    row, run = free_name(docs, "row_key"), uuid.uuid4().hex
-    long = stored(docs.where(~short).withColumn(row, F.monotonically_increasing_id()), f"long-texts-{run}")
-    parts = long.select(row, F.posexplode(_cutter(tokenizer_file)(text)).alias("part", "cut"))
-    ids = parts.repartition(row, "part").select(row, F.struct("part", "cut.run", encode("cut.run", "cut.text").alias("ids")).alias("coded"))
-    whole = ids.groupBy(row).agg(F.sort_array(F.collect_list("coded")).alias("parts"))
-    joined = long.join(whole.select(row, _joiner(tokenizer_file)("parts").alias(name)), row)
+    row = free_name(docs, "row_key")
+    long = stored(docs.where(~short).withColumn(row, F.monotonically_increasing_id()), "long-texts")
+    parts = long.select(F.col(row).alias("row"), F.posexplode(_cutter(tokenizer_file)(text)).alias("part", "cut"))
+    coded = with_column(parts.select("row", "part", "cut.*").repartition("row", "part"), "ids", ids, encode_part)
+    whole = coded.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("part", "run", "ids"))).alias("parts"))
+    joined = long.join(whole.select(F.col("row").alias(row), _joiner(tokenizer_file)("parts").alias(name)), row)
     return done.unionByName(joined.select(*(F.col(f"`{c}`") for c in docs.columns), name))
 
 
@@ -244,9 +260,11 @@ def decode_ids(coded: DataFrame, tokenizer_file: str, ids_col: str = "token_ids"
     underscore at its end.
     """
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
+    place = coded.columns.index(ids_col)
+
+    def decode(rows: pa.RecordBatch) -> pa.Array:
         pairs = worker_pairs(tokenizer_file)
-        return pa.array([pairs.decode(found or []) for found in ids.to_pylist()], pa.string())
+        found = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in rows.column(place))
+        return pa.array(map(pairs.decode, found), pa.string())
 
-    return coded.withColumn(free_name(coded, text_col), decode(F.col(f"`{ids_col}`")))
+    return with_column(coded, free_name(coded, text_col), StringType(), decode)
