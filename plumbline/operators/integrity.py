@@ -1,9 +1,9 @@
 """Cross-table integrity: orphans, childless parents and related pairs.
 
 Keys are never assumed unique on either side. Where only membership
-matters, the parent side is reduced to its distinct keys before the join,
-and anti/semi joins are written as such (Catalyst does not turn an outer
-join plus ``IS NULL`` into an anti join). Summaries join per-key counts, one
+matters, the parent side is reduced to its distinct keys before the join.
+Child rows with a very common key, or without one, are matched where they lie
+(see ``skew``). Summaries join per-key counts, one
 row per key on each side, so a key that holds a large share of the child
 rows costs one row in the join instead of a skewed partition.
 """
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plumbline.operators.skew import look_up
+
 
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     """The distinct non-NULL values of ``key``."""
@@ -35,7 +37,8 @@ def orphans(
     ``pad_prefix``, the shape of an outer join that found no match.
     Rows are ordered by key descending, NULL keys first.
     """
-    out = child.join(distinct_keys(parent, key), on=key, how="left_anti")
+    out = look_up(child, distinct_keys(parent, key).withColumn("__matched", F.lit(True)), key)
+    out = out.where(F.col("__matched").isNull()).drop("__matched")
     if pad_parent is not None:
         out = out.select(
             *child.columns,
@@ -100,8 +103,7 @@ def key_match_summary(child: DataFrame, parent: DataFrame, key: str) -> DataFram
 
 def flag_unmatched(child: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """``child`` with a boolean ``flag``: non-NULL key that matches no parent key."""
-    pk = distinct_keys(parent, key).withColumn("__matched", F.lit(True))
-    j = child.join(pk, on=key, how="left")
+    j = look_up(child, distinct_keys(parent, key).withColumn("__matched", F.lit(True)), key)
     return j.withColumn(
         flag, F.col(key).isNotNull() & F.col("__matched").isNull()
     ).drop("__matched")

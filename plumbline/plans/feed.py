@@ -17,10 +17,11 @@ from pyspark.sql import types as T
 from plumbline import session
 from plumbline.operators import uniqueness, validity
 from plumbline.sources import feed as feedparse
-from plumbline.sources import store
+from plumbline.sources import buckets, store
 from plumbline.sources.tables import ORDER_FIELD_NAMES, ORDER_FIELDS, ORDER_FEED, ORDER_TIMESTAMPS, order_feed, shop_orders
 
 KEY = "order_id"
+VERSION = "version"
 
 ACCEPTED_SCHEMA = T.StructType(
     [ORDER_FEED["file_name"], ORDER_FEED["row_no"], ORDER_FEED["received_at"]]
@@ -121,7 +122,8 @@ def newest_versions(table_rows: DataFrame, feed_rows: DataFrame) -> DataFrame:
 
     Table rows are versioned by ``loaded_at``; export rows by ``received_at``,
     then ``row_no``, then ``file_name``, and win a tie with a table row. One
-    ``max_by`` aggregate picks the winner, reducing each id map-side.
+    ``max_by`` aggregate picks the winner, reducing each id map-side. The column
+    ``version`` holds what the versions are compared by.
     """
     t = table_rows.select(
         *ORDER_FIELD_NAMES,
@@ -140,30 +142,22 @@ def newest_versions(table_rows: DataFrame, feed_rows: DataFrame) -> DataFrame:
     u = t.unionByName(f).where(F.col(KEY).isNotNull())
     order = F.struct("version_at", "__src", "__row_no", "__file")
     win = u.groupBy(F.col(KEY).alias("__k")).agg(
-        F.max_by(F.struct(*ORDER_FIELD_NAMES, "version_at"), order).alias("__v")
+        F.max_by(F.struct(*ORDER_FIELD_NAMES, "version_at", order.alias(VERSION)), order).alias("__v")
     )
-    return win.select(*[F.col("__v")[c].alias(c) for c in ORDER_FIELD_NAMES + ["version_at"]])
+    return win.select(*[F.col("__v")[c].alias(c) for c in [*ORDER_FIELD_NAMES, "version_at", VERSION]])
 
 
 def upsert_orders_from_feed(spark: SparkSession, root: str) -> DataFrame:
     """Merge accepted export rows into the order table, newest version per id.
 
-    The merge reads the current snapshot of the target (if any) as one more
-    version source, so merging the same export again changes nothing, and
-    writes the result as the next snapshot.
+    The merged table keeps what made each version the newest, so only orders
+    with a newer version are written, and merging the same export again writes
+    nothing.
     """
-    target = session.job_dir(spark, "orders_upserted", root)
-    incoming = shop_orders(spark, root)
-    current = store.latest_snapshot(spark, target)
-    table_rows = incoming
-    if current is not None:
-        prev = spark.read.parquet(current).withColumnRenamed("version_at", "loaded_at")
-        table_rows = incoming.select(*ORDER_FIELD_NAMES, "loaded_at").unionByName(
-            prev.select(*ORDER_FIELD_NAMES, "loaded_at")
-        )
-    merged = newest_versions(table_rows, accepted_feed_rows(spark, root))
-    path = store.write_snapshot(spark, merged, target)
-    return spark.read.parquet(path)
+    target = session.job_dir(spark, "orders_merged", root)
+    newest = newest_versions(shop_orders(spark, root), accepted_feed_rows(spark, root))
+    buckets.merge_buckets(newest, target, KEY, VERSION)
+    return buckets.read_buckets(spark, target, newest.schema).drop(VERSION)
 
 
 def changed_orders(table_rows: DataFrame, feed_rows: DataFrame) -> DataFrame:
@@ -217,7 +211,7 @@ def merged_orders(spark: SparkSession, root: str) -> DataFrame:
     """Newest version of every order, after the merges of :func:`order_feed_changes`."""
     path = session.job_dir(spark, "order_changes", root)
     changes = store.read(spark, path) if store.is_table(spark, path) else spark.createDataFrame([], ACCEPTED_SCHEMA)
-    return newest_versions(shop_orders(spark, root), changes)
+    return newest_versions(shop_orders(spark, root), changes).drop(VERSION)
 
 
 def dedupe_orders_latest(spark: SparkSession, root: str) -> DataFrame:

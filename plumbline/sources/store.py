@@ -10,9 +10,10 @@ repeatable use one of three patterns:
   partitioned by a coarse key (such as the arrival month) that is part of the
   membership key; the check is an anti-join against the key columns of only
   the stored partitions that the new rows fall in.
-* ``snapshots``: each merge writes a complete new numbered snapshot next to
+* ``snapshots``: each write makes a complete new numbered snapshot next to
   the previous ones; readers take the newest finished snapshot, so a stop
-  mid-write never exposes a half-written table.
+  mid-write never exposes a half-written table. Merged tables (``buckets``) keep
+  their lists of current files this way.
 """
 
 from __future__ import annotations
@@ -106,6 +107,15 @@ def touched_partitions(df: DataFrame, column: str) -> Column:
     return keep | F.col(column).isNull() if has_null else keep
 
 
+def folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders under ``path`` that begin with ``prefix``."""
+    if not exists(spark, path):
+        return []
+    fs, p = _fs(spark, path)
+    names = [found.getPath().getName() for found in fs.listStatus(p) if found.isDirectory()]
+    return sorted(name for name in names if name.startswith(prefix))
+
+
 def snapshot_numbers(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the finished snapshots under ``path``, ascending."""
     if not exists(spark, path):
