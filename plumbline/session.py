@@ -21,7 +21,7 @@ OUTPUT_DIR_CONF = "spark.plumbline.outputDir"
 STATE_DIR_CONF = "spark.plumbline.stateDir"
 # Version of the on-disk layout of job outputs and streaming state; a new
 # layout never reads folders written by an older one.
-LAYOUT = "layout-2"
+LAYOUT = "layout-3"
 
 # Settings the audit relies on: adaptive execution (runtime coalescing and
 # skew-join splitting), and UTC so that timestamp text never shifts.

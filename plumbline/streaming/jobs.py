@@ -11,7 +11,8 @@ with a processing-time trigger instead.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,13 @@ from pyspark.sql import types as T
 
 from plumbline import session
 from plumbline.operators import rules
+from plumbline.operators.skew import look_up
 from plumbline.plans import feed as feedjobs
 from plumbline.plans import order_rules
 from plumbline.sources import feed as feedparse
 from plumbline.sources import store
 from plumbline.sources.tables import ORDER_FEED, ORDER_LINES, SHOP_ORDERS, table_path
-from plumbline.streaming.sinks import changelog_writer, latest_rows, read_changelog
+from plumbline.streaming.sinks import CompactedLog, TwoCopies, changelog_writer, latest_rows, read_changelog
 
 KEY = "order_id"
 
@@ -32,6 +34,9 @@ KEY = "order_id"
 LATE_WATERMARK = "1 day"
 WINDOW = "1 hour"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """A file stream over a Parquet table: a landing folder of files, or one file.
@@ -63,6 +68,17 @@ def run(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
         raise RuntimeError(str(q.exception()))
 
 
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state on disk instead of in memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+
+
 def _dirs(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
     return session.job_dir(spark, job, root), session.state_dir(spark, job, root)
 
@@ -82,15 +98,21 @@ def duplicate_ids_stream(orders: DataFrame) -> DataFrame:
     )
 
 
-def stream_duplicate_order_ids(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
-    """Order ids seen on two or more rows, maintained as order rows land."""
+def stream_duplicate_order_ids(
+    spark: SparkSession, root: str, source: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Order ids seen on two or more rows, maintained as order rows land.
+
+    The counts of all ids are kept on the executors' disks and in the
+    checkpoint, and the result in storage that grows with the ids alone.
+    """
     out, ckpt = _dirs(spark, "stream_duplicate_order_ids", root)
-    src = read_stream(spark, source or table_path(root, "shop_orders"), SHOP_ORDERS)
-    run(duplicate_ids_stream(src), changelog_writer(out), ckpt)
-    log = read_changelog(
-        spark, out, "order_id string, rows bigint, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
-    )
-    return latest_rows(log, [KEY], [KEY, "rows", "first_loaded_at", "last_loaded_at"]).where(F.col("rows") >= 2)
+    src = read_stream(spark, source or table_path(root, "shop_orders"), SHOP_ORDERS, max_files)
+    fields = "order_id string, rows bigint, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
+    log = CompactedLog(spark, out, T.StructType.fromDDL(fields), [KEY])
+    with disk_state(spark):
+        run(duplicate_ids_stream(src), log.write, ckpt)
+    return log.read().where(F.col("rows") >= 2)
 
 
 # ---------------------------------------------------------------- status counts
@@ -204,28 +226,47 @@ def incremental_order_audit(spark: SparkSession, root: str, orders_source: str |
 
 # ---------------------------------------------------------------- integrity
 
-def stream_orphan_lines(spark: SparkSession, root: str, orders_source: str | None = None, lines_source: str | None = None) -> DataFrame:
+def stream_orphan_lines(
+    spark: SparkSession,
+    root: str,
+    orders_source: str | None = None,
+    lines_source: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
     """Lines whose order id no order row carries, from two landing streams.
 
-    The order stream keeps the set of order ids seen so far; the line stream
-    keeps the lines. Both are persisted per batch (the join state), so an
-    order that lands after its lines still matches them; the report is an
-    anti join of the two.
+    The order stream keeps the set of order ids seen so far. The line stream
+    keeps only lines that still wait for their order: each of its batches adds
+    its unmatched lines and drops those whose order has landed since. The report
+    leaves out lines matched after the last batch.
     """
     out, ckpt = _dirs(spark, "stream_orphan_lines", root)
-    ids_path, lines_path = os.path.join(out, "order_ids"), os.path.join(out, "lines")
+    ids_path = os.path.join(out, "order_ids")
     o = read_stream(spark, orders_source or table_path(root, "shop_orders"), SHOP_ORDERS)
-    li = read_stream(spark, lines_source or table_path(root, "order_lines"), ORDER_LINES)
+    li = read_stream(spark, lines_source or table_path(root, "order_lines"), ORDER_LINES, max_files)
+    waiting = waiting_lines(spark, root)
+
+    def unmatched(lines: DataFrame) -> DataFrame:
+        ids = read_changelog(spark, ids_path, f"{KEY} string").select(KEY).distinct()
+        found = look_up(lines, ids.withColumn("__landed", F.lit(True)), KEY)
+        return found.where(F.col("__landed").isNull()).select(*ORDER_LINES.names)
 
     def keep_ids(df: DataFrame, batch_id: int) -> None:
         changelog_writer(ids_path)(df.select(KEY).where(F.col(KEY).isNotNull()).distinct(), batch_id)
 
+    def keep_waiting(df: DataFrame, batch_id: int) -> None:
+        # A replayed batch starts from the version before it, as its first attempt did.
+        before = waiting.read(batch_id)[1]
+        waiting.write(unmatched(before.unionByName(df.select(*ORDER_LINES.names))), batch_id)
+
     run(o, keep_ids, os.path.join(ckpt, "orders"), mode="append")
-    run(li, changelog_writer(lines_path), os.path.join(ckpt, "lines"), mode="append")
-    line_cols = [f.name for f in ORDER_LINES.fields]
-    lines = read_changelog(spark, lines_path, ORDER_LINES)
-    ids = read_changelog(spark, ids_path, f"{KEY} string")
-    return lines.join(ids.select(KEY).distinct(), on=KEY, how="left_anti").select(*line_cols)
+    run(li, keep_waiting, os.path.join(ckpt, "lines"), mode="append")
+    return unmatched(waiting.read()[1])
+
+
+def waiting_lines(spark: SparkSession, root: str) -> TwoCopies:
+    """The lines that :func:`stream_orphan_lines` keeps until their order lands."""
+    return TwoCopies(spark, os.path.join(_dirs(spark, "stream_orphan_lines", root)[0], "waiting"), ORDER_LINES)
 
 
 # ---------------------------------------------------------------- export

@@ -13,10 +13,11 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import types as T
 
 from plumbline.plans import feed, orders
 from plumbline.sources.tables import ORDER_FEED, ORDER_LINES, SHOP_ORDERS
-from plumbline.streaming import jobs
+from plumbline.streaming import jobs, sinks
 
 from builders import T0, feed_row, line, order
 from helpers import assert_same_bag
@@ -52,7 +53,7 @@ def test_duplicate_ids_stream_survives_restart(spark, scratch):
     assert first == {"1": (2, T0, T0 + H), "2": (2, T0, T0 + 2 * H)}
 
     w.land("shop_orders", [order(order_id="3", loaded_at=T0 + 5 * H), order(order_id="1", loaded_at=T0 + 3 * H), order(order_id="3 ")])
-    again = {r["order_id"]: (r["rows"], r["first_loaded_at"], r["last_loaded_at"]) for r in jobs.stream_duplicate_order_ids(spark, scratch).collect()}
+    again = {r["order_id"]: (r["rows"], r["first_loaded_at"], r["last_loaded_at"]) for r in jobs.stream_duplicate_order_ids(spark, scratch, max_files=1).collect()}
     assert again == {"1": (3, T0, T0 + 3 * H), "2": (2, T0, T0 + 2 * H), "3": (2, T0, T0 + 5 * H)}
     # A rerun with nothing new changes nothing.
     assert {r["order_id"]: r["rows"] for r in jobs.stream_duplicate_order_ids(spark, scratch).collect()} == {"1": 3, "2": 2, "3": 2}
@@ -110,6 +111,36 @@ def test_orphan_lines_stream_matches_late_orders(spark, scratch):
     assert sorted(r["order_id"] or "" for r in got) == ["", "c", "d"]
 
 
+def test_only_waiting_lines_are_kept(spark, scratch):
+    w = Landing(spark, scratch)
+    w.land("shop_orders", [order(order_id="a")])
+    w.land("order_lines", [line(order_id="a")] * 5 + [line(order_id="b", quantity=1), line(order_id=None)])
+    jobs.stream_orphan_lines(spark, scratch)
+    assert jobs.waiting_lines(spark, scratch).read()[1].count() == 2
+    w.land("shop_orders", [order(order_id="b")])
+    w.land("order_lines", [line(order_id="c")])
+    w.land("order_lines", [line(order_id="b")])
+    got = jobs.stream_orphan_lines(spark, scratch, max_files=1).collect()
+    assert sorted(r["order_id"] or "" for r in got) == ["", "c"]
+    assert sorted(r["order_id"] or "" for r in jobs.waiting_lines(spark, scratch).read()[1].collect()) == ["", "c"]
+
+
+def test_compacted_log_follows_the_keys(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "LOG_BATCHES", 2)
+    log = sinks.CompactedLog(spark, scratch, T.StructType.fromDDL("k string, n long"), ["k"])
+    assert log.read().count() == 0
+    want = {}
+    for batch in range(7):
+        rows = [("every", batch), (f"k{batch % 3}", batch)]
+        want |= dict(rows)
+        for attempt in (rows[:1], rows):  # the first attempt stopped half-way
+            log.write(spark.createDataFrame(attempt, "k string, n long"), batch)
+        assert {r["k"]: r["n"] for r in log.read().collect()} == want
+    # Two places of the log and two merged tables, whatever the number of batches.
+    assert len(glob.glob(f"{scratch}/log/place=*")) == 2
+    assert spark.read.parquet(f"{scratch}/merged/rows-0").count() <= len(want)
+
+
 def test_incremental_audit_equals_batch_audit_after_restarts(spark, scratch):
     w = Landing(spark, scratch)
     w.land("shop_orders", [order(order_id="1000001.1", shop_id=5, total_cost=0), order(order_id="bad id", total_shipping=-1)])
