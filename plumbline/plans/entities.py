@@ -8,7 +8,7 @@ member.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.text import letters_and_digits, strip_ascii_whitespace
@@ -62,6 +62,11 @@ def _node(field, raw):
     return F.concat(field, F.lit("\u0000"), raw)
 
 
+def digest(text: Column) -> Column:
+    """128 bits that stand for a text."""
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+
 def spelling_components(spark: SparkSession, root: str) -> DataFrame:
     """Families of raw status and carrier spellings joined by one-character edits.
 
@@ -75,6 +80,9 @@ def spelling_components(spark: SparkSession, root: str) -> DataFrame:
       position all differ only there, so they form a clique and a star
       covers it;
     * insertion: a key equal to a one-character deletion of a longer key.
+
+    A variant is kept as a digest of 128 bits, so the variants of a key take room
+    in proportion to its length.
     """
     raw = (
         order_lines(spark, root).select(F.lit("item_status").alias("field"), F.col("item_status").alias("raw"))
@@ -101,7 +109,7 @@ def spelling_components(spark: SparkSession, root: str) -> DataFrame:
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(1), F.length("key")),
-                lambda i: F.concat(F.substring("key", 1, i - 1), F.substr(F.col("key"), i + 1)),
+                lambda i: digest(F.concat(F.substring("key", 1, i - 1), F.substr(F.col("key"), i + 1))),
             )
         ).alias("pos", "variant"),
     )
@@ -110,8 +118,8 @@ def spelling_components(spark: SparkSession, root: str) -> DataFrame:
         "rep",
         ["field", "len", "pos", "variant"],
     )
-    insert = variants.where(F.length("variant") >= MIN_SPELLING_KEY).join(
-        reps.select("field", F.col("key").alias("variant"), F.col("rep").alias("__short")),
+    insert = variants.where(F.length("key") > MIN_SPELLING_KEY).join(
+        reps.select("field", digest(F.col("key")).alias("variant"), F.col("rep").alias("__short")),
         on=["field", "variant"],
     ).select(F.col("rep").alias("src"), F.col("__short").alias("dst"))
 

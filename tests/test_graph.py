@@ -211,3 +211,11 @@ def test_order_entities_of_odd_tables(spark, odd):
     ).to_pylist()
     rows = [(r["order_id"], r["merchant_id"], r["order_dt"], r["total_cost"]) for r in t]
     assert spark_order_entities(spark, odd) == brute_order_entities(rows)
+
+
+def test_very_long_spellings(spark, scratch):
+    long = "status" * 5000
+    statuses = [long, long + "x", long[:9000] + "-" + long[9001:], "y" + long[1:], "other"]
+    root = write_tables(spark, scratch, lines=[line(order_id="1", item_status=s) for s in statuses])
+    rows = entities.spelling_components(spark, root).collect()
+    assert len({r["family"] for r in rows if r["raw_value"] != "other"}) == 1 and len({r["family"] for r in rows}) == 2

@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from plumbline.operators import integrity, skew
+from plumbline.operators import integrity, outliers, skew
 
 
 def skewed(spark, rows: int = 40_000):
@@ -53,3 +53,12 @@ def test_common_and_missing_keys_are_not_shuffled(spark):
         assert re.search(r"Union", plan) and "CartesianProduct" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
+def test_medians_of_large_groups_are_exact(spark):
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") < 45_000, 1).otherwise(F.col("id") % 40).alias("g"), (F.hash("id") % 20_000).cast("double").alias("v")
+    )
+    rows = rows.union(spark.createDataFrame([(100, 1.0), (101, 2.0), (101, 1.0), (102, 5.0), (102, 5.0), (102, 6.0), (102, 7.0)], "g int, v double"))
+    want = outliers.lower_medians(rows, "g", "v").collect()
+    assert sorted(outliers.large_group_medians(rows, "g", "v").collect()) == sorted(want) and len(want) == 43
