@@ -34,3 +34,16 @@ def test_stages_drop_what_they_should(spark, scratch):
     tokens = corpus_pipeline.run(spark, scratch)
     assert tokens.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert {r["doc_id"] for r in tokens.collect()} <= kept[2]
+
+
+def test_other_columns_come_through(spark, scratch):
+    labels = [(i, 1, 0) for i in range(40)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, "never found " * 20)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(7.5, i, None if i == 3 else f"plain text {i}", "x", None) for i in range(40)] + [(1.5, None, "", "y", "s")]
+    docs = spark.createDataFrame(rows, "score double, doc_id long, text string, contamination string, source string")
+    for _, stage in (corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[2]):
+        kept = stage(spark, docs, scratch)
+        assert kept.schema == docs.schema
+        assert set(map(tuple, kept.collect())) == set(rows)
+        assert stage(spark, docs.limit(0), scratch).count() == 0
