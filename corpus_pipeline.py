@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import contamination, mixing, simhash, token_file, toxicity
@@ -18,10 +18,23 @@ from plumbline.llm.queries import TOKENIZER, table
 from plumbline.llm.storage import run_folder, stored
 
 
+def kept_rows(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
+    """The rows of ``docs`` that ``keep`` holds for once ``mark`` has added its columns.
+
+    Only ids and texts are marked. The other columns wait in a struct, so they come
+    through unchanged even if ``mark`` adds columns of the same names.
+    """
+    used = [c for c in docs.columns if c in ("doc_id", "text")]
+    others = [c for c in docs.columns if c not in used]
+    waiting = [F.struct(*(F.col(f"`{c}`") for c in others)).alias("other_columns")] if others else []
+    kept = mark(docs.select(*used, *waiting)).where(keep)
+    return kept.select(*(F.col(c) if c in used else F.col("other_columns")[c].alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold."""
-    scored = toxicity.toxicity(docs, table(spark, sf_dir, "labels"))
-    return scored.where(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
+    labels = table(spark, sf_dir, "labels")
+    return kept_rows(docs, lambda rows: toxicity.toxicity(rows, labels), F.col("score") < toxicity.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark passages don't contaminate."""
-    found = contamination.find_contamination(docs, table(spark, sf_dir, "benchmark"))
-    return found.where(~contamination.is_contaminated()).select(docs.columns)
+    items = table(spark, sf_dir, "benchmark")
+    return kept_rows(docs, lambda rows: contamination.find_contamination(rows, items), ~contamination.is_contaminated())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
