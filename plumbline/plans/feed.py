@@ -10,6 +10,8 @@ stored partitions of the months being loaded.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,24 +54,29 @@ def parsed_feed(feed: DataFrame) -> DataFrame:
     return feedparse.parse_feed(feedparse.distinct_file_rows(feed))
 
 
-def ingest(spark: SparkSession, parsed: DataFrame, typed_path: str, quarantine_path: str) -> None:
-    """Append new accepted and rejected rows to their tables, each (file, row) once.
+def ingest(spark: SparkSession, feed: DataFrame, typed_path: str, quarantine_path: str) -> int:
+    """Append new accepted and rejected rows to their tables, each (file, row) once, and return how many were new.
 
-    The months the new rows fall in are gathered once, from the arrival
-    times alone, and both appends compare against only those months of the
-    stored tables.
+    Rows that either table holds are left out before anything is parsed. The
+    others are parsed once, into a staged table that both appends read. Stored
+    rows are compared only in the months that the export's rows fall in.
     """
     key = [MONTH, *feedparse.FEED_KEY]
-    months = None
-    if store.exists(spark, typed_path) or store.exists(spark, quarantine_path):
-        months = store.touched_partitions(_with_month(parsed.select("received_at")), MONTH)
-    store.append_new(
-        spark, _with_month(feedparse.accepted(parsed)), typed_path, key, [MONTH], _stored_order(ACCEPTED_SCHEMA), months
-    )
-    store.append_new(
-        spark, _with_month(feedparse.rejected(parsed)), quarantine_path, key, [MONTH], _stored_order(QUARANTINE_SCHEMA),
-        months,
-    )
+    tables = ((typed_path, ACCEPTED_SCHEMA), (quarantine_path, QUARANTINE_SCHEMA))
+    new, months = _with_month(feed), None
+    if any(store.exists(spark, path) for path, _ in tables):
+        months = store.touched_partitions(_with_month(feed.select("received_at")), MONTH)
+    for path, schema in tables:
+        new = store.missing_rows(spark, new, path, key, _stored_order(schema), months)
+    parsed = parsed_feed(new)
+    staged_path = os.path.join(os.path.dirname(typed_path), "staged")
+    store.overwrite(parsed, staged_path)
+    staged = store.read(spark, staged_path, parsed.schema)
+    count = staged.count()
+    if count:
+        for rows, path in ((feedparse.accepted(staged), typed_path), (feedparse.rejected(staged), quarantine_path)):
+            _with_month(rows).write.mode("append").partitionBy(MONTH).parquet(path)
+    return count
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
@@ -94,14 +101,14 @@ def _feed_paths(spark: SparkSession, root: str) -> tuple[str, str]:
 def load_order_feed(spark: SparkSession, root: str) -> DataFrame:
     """Parse the export into the typed table (and the quarantine); return the typed rows."""
     typed, quarantine = _feed_paths(spark, root)
-    ingest(spark, parsed_feed(order_feed(spark, root)), typed, quarantine)
+    ingest(spark, order_feed(spark, root), typed, quarantine)
     return read_typed(spark, typed)
 
 
 def order_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Export rows that fail to parse, with every failing field named."""
     typed, quarantine = _feed_paths(spark, root)
-    ingest(spark, parsed_feed(order_feed(spark, root)), typed, quarantine)
+    ingest(spark, order_feed(spark, root), typed, quarantine)
     return read_quarantine(spark, quarantine).select("file_name", "row_no", "bad_fields")
 
 

@@ -63,34 +63,33 @@ def read(spark: SparkSession, path: str, schema: T.StructType | None = None) ->
     return r.parquet(path)
 
 
-def append_new(
-    spark: SparkSession,
-    df: DataFrame,
-    path: str,
-    key: Sequence[str],
-    partition_by: Sequence[str],
-    schema: T.StructType,
-    stored_filter: Column | None = None,
-) -> None:
-    """Append the rows of ``df`` whose ``key`` the table at ``path`` lacks.
+def missing_rows(
+    spark: SparkSession, df: DataFrame, path: str, key: Sequence[str], schema: T.StructType, stored_filter: Column | None = None
+) -> DataFrame:
+    """The rows of ``df`` whose ``key`` the table at ``path`` lacks.
 
     ``schema`` is the stored schema (partition columns included), so the
     existing table is read without inference. ``stored_filter`` limits the
-    stored rows compared (by default, to the partitions ``df`` falls in).
+    stored rows compared.
     """
-    new = df
-    if exists(spark, path):
-        have = spark.read.schema(schema).parquet(path)
-        if stored_filter is None and len(partition_by) == 1:
-            stored_filter = touched_partitions(df, partition_by[0])
-        if stored_filter is not None:
-            have = have.where(stored_filter)
-        # Null-safe equality: a key part that is NULL (such as a row without an
-        # arrival time) still matches its stored copy.
-        stored = have.select(*[F.col(k).alias(f"__have_{k}") for k in key])
-        cond = [df[k].eqNullSafe(stored[f"__have_{k}"]) for k in key]
-        new = df.join(stored, on=cond, how="left_anti")
-    new.write.mode("append").partitionBy(*partition_by).parquet(path)
+    if not exists(spark, path):
+        return df
+    have = spark.read.schema(schema).parquet(path)
+    if stored_filter is not None:
+        have = have.where(stored_filter)
+    # Null-safe equality: a key part that is NULL (such as a row without an
+    # arrival time) still matches its stored copy.
+    stored = have.select(*[F.col(k).alias(f"__have_{k}") for k in key])
+    cond = [df[k].eqNullSafe(stored[f"__have_{k}"]) for k in key]
+    return df.join(stored, on=cond, how="left_anti")
+
+
+def append_new(
+    spark: SparkSession, df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str], schema: T.StructType
+) -> None:
+    """Append the rows of ``df`` whose ``key`` the table at ``path`` lacks, compared with the partitions ``df`` falls in."""
+    touched = touched_partitions(df, partition_by[0]) if len(partition_by) == 1 and exists(spark, path) else None
+    missing_rows(spark, df, path, key, schema, touched).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def touched_partitions(df: DataFrame, column: str) -> Column:

@@ -23,7 +23,6 @@ from plumbline.operators import rules
 from plumbline.operators.skew import look_up
 from plumbline.plans import feed as feedjobs
 from plumbline.plans import order_rules
-from plumbline.sources import feed as feedparse
 from plumbline.sources import store
 from plumbline.sources.tables import ORDER_FEED, ORDER_LINES, SHOP_ORDERS, table_path
 from plumbline.streaming.sinks import CompactedLog, TwoCopies, changelog_writer, latest_rows, read_changelog
@@ -283,7 +282,7 @@ def stream_feed_ingest(spark: SparkSession, root: str, source: str | None = None
     src = read_stream(spark, source or table_path(root, "order_feed"), ORDER_FEED)
 
     def ingest(df: DataFrame, batch_id: int) -> None:
-        feedjobs.ingest(spark, feedparse.parse_feed(feedparse.distinct_file_rows(df)), typed, quarantine)
+        feedjobs.ingest(spark, df, typed, quarantine)
 
     run(src, ingest, ckpt, mode="append")
     return feedjobs.read_typed(spark, typed)

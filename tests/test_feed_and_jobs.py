@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.plans import feed, jobs, orders
 from plumbline.sources import feed as feedparse
-from plumbline.sources.tables import ORDER_FIELD_NAMES
+from plumbline.sources.tables import ORDER_FEED, ORDER_FIELD_NAMES
 
 from builders import T0, feed_row, order, write_tables
 
@@ -140,3 +140,13 @@ def test_feed_diff_has_fifteen_fields(spark, sf001):
     got = feed.feed_vs_table_diff(spark, sf001).collect()
     assert sorted(r["field"] for r in got) == sorted(f for f in ORDER_FIELD_NAMES if f != "order_id")
     assert len({r["pairs"] for r in got}) == 1
+
+
+def test_a_repeated_load_parses_and_writes_nothing(spark, scratch):
+    rows = [feed_row(row_no=1, order_id="1"), feed_row(row_no=2, total_cost="x"), feed_row(row_no=2, total_cost="x"), feed_row(row_no=3, received_at=None)]
+    frame = lambda some: spark.createDataFrame(some, ORDER_FEED)
+    typed, quarantine = f"{scratch}/load/typed", f"{scratch}/load/quarantine"
+    assert feed.ingest(spark, frame(rows), typed, quarantine) == 3
+    assert feed.ingest(spark, frame(rows), typed, quarantine) == 0
+    assert feed.ingest(spark, frame([*rows, feed_row(row_no=4)]), typed, quarantine) == 1
+    assert feed.read_typed(spark, typed).count() == 3 and feed.read_quarantine(spark, quarantine).count() == 1
