@@ -116,14 +116,36 @@ def test_feed_diff_counts_differing_fields(spark, scratch):
 
 def test_sketches_are_close_to_exact(spark, sf001):
     o = pq.read_table(os.path.join(sf001, "shop_orders.parquet"), columns=["order_id", "total_cost"]).to_pandas()
-    ids = o["order_id"].dropna()
-    row = next(r for r in profiling.approx_distinct_order_ids(spark, sf001).collect() if "shop_orders" in map(str, r))
-    assert min(abs(v - ids.nunique()) for v in row if isinstance(v, int)) <= 0.05 * ids.nunique()
-    costs = o["total_cost"].dropna()
-    for r in profiling.approx_cost_quantiles(spark, sf001).collect():
-        q, value = (r[c] for c in profiling.approx_cost_quantiles(spark, sf001).columns[:2])
-        q = float(q)
-        assert costs.quantile(max(0, q - 0.02)) <= value <= costs.quantile(min(1, q + 0.02))
+    li = pq.read_table(os.path.join(sf001, "order_lines.parquet"), columns=["order_id"]).to_pandas()
+    found = {r["table_name"]: (r["rows"], r["estimate"]) for r in profiling.approx_distinct_order_ids(spark, sf001).collect()}
+    for name, table in (("shop_orders", o), ("order_lines", li)):
+        assert found[name][0] == len(table)
+        assert found[name][1] == pytest.approx(table["order_id"].nunique(), rel=0.05)
+
+    (rate,) = profiling.approx_duplicate_rate(spark, sf001).collect()
+    assert rate["all_orders"] == o["order_id"].count()
+    assert rate["est_distinct_orders"] == pytest.approx(o["order_id"].nunique(), rel=0.02)
+    assert rate["est_duplicate_pct"] == pytest.approx(100 * (1 - rate["est_distinct_orders"] / rate["all_orders"]))
+
+    counts = li["order_id"].value_counts()
+    heavy = {r["order_id"]: r["est_rows"] for r in profiling.approx_heavy_order_ids(spark, sf001).collect()}
+    assert set(counts[counts >= 0.01 * len(li)].index) <= set(heavy) <= set(counts[counts >= 0.009 * len(li)].index)
+    assert heavy and all(abs(n - counts[i]) <= 0.001 * len(li) for i, n in heavy.items())
+
+    costs, quantiles = o["total_cost"].dropna(), profiling.approx_cost_quantiles(spark, sf001)
+    for q, value in (map(float, r[:2]) for r in quantiles.collect()):
+        assert costs.quantile(max(0, q - 0.01), "lower") <= value <= costs.quantile(min(1, q + 0.01), "higher")
+
+
+def test_column_profile_counts(spark, scratch):
+    rows = [order(order_id="bé", total_cost=5), order(order_id="", total_cost=5), order(order_id="", total_cost=None)]
+    found = profiling.column_profile(spark, write_tables(spark, scratch, orders=rows)).where("table_name = 'shop_orders'")
+    by_name = {r["column_name"]: tuple(r)[2:] for r in found.collect()}
+    assert len(by_name) == 17
+    # Rows, nulls, distinct values, shortest and longest text, empty texts.
+    assert by_name["order_id"] == (3, 0, 2, 0, 2, 2)
+    assert by_name["total_cost"] == (3, 1, 1, None, None, None)
+    assert by_name["sub_plan"] == (3, 3, 0, None, None, 0)
 
 
 @pytest.mark.parametrize("change", [lambda t: t.drop(["total_cost"]), lambda t: t.set_column(t.column_names.index("total_cost"), "total_cost", pa.array(["x"]))])
