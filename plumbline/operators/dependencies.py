@@ -5,10 +5,55 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _fields_in_one_row(texts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``row, single``: a bit for each field whose value no other row has, for rows with such a field."""
+    cells = F.array(*[F.struct(F.lit(i).alias("field"), F.xxhash64(f).alias("value")) for i, f in enumerate(fields)])
+    # Values with equal hashes pass as repeated ones, which costs work but no result.
+    once = (
+        texts.select("row", F.inline(cells))
+        .groupBy("field", "value")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row"))
+        .where("n = 1")
+    )
+    return once.groupBy("row").agg(F.bit_or(F.expr("shiftleft(1L, field)")).alias("single"))
+
+
+def _repeated_together(texts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``determinant, dependent, spared``: rows beyond the first with a determinant value's most frequent dependent value.
+
+    Two values stand together more than once only if each of them does, so a
+    row counts only for pairs of fields whose values other rows have, too.
+    """
+    pairs = list(combinations(range(len(fields)), 2))
+    marked = texts.join(_fields_in_one_row(texts, fields), "row", "left")
+    single = F.coalesce("single", F.lit(0))
+    shared = marked.select(*[F.when(single.bitwiseAND(1 << i) == 0, F.col(f)).alias(f) for i, f in enumerate(fields)])
+
+    def cell(i: int, j: int) -> Column:
+        a, b = F.col(fields[i]), F.col(fields[j])
+        both = F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), a.alias("a"), b.alias("b"))
+        return F.when(a.isNotNull() & b.isNotNull(), both)
+
+    joint = (
+        shared.select(F.inline(F.array_compact(F.array(*[cell(i, j) for i, j in pairs]))))
+        .groupBy("i", "j", "a", "b")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+    )
+    ways = F.array(
+        *[
+            F.struct(F.col(i).alias("determinant"), F.col(j).alias("dependent"), F.col(a).alias("value"))
+            for i, j, a in (("i", "j", "a"), ("j", "i", "b"))
+        ]
+    )
+    tops = joint.select("n", F.inline(ways)).groupBy("determinant", "dependent", "value").agg(F.max("n").alias("top"))
+    return tops.groupBy("determinant", "dependent").agg(F.sum(F.col("top") - 1).alias("spared"))
+
+
 def discover_dependencies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """How nearly each field determines each other one, over rows where both are set.
 
@@ -17,55 +62,44 @@ def discover_dependencies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     the fewest rows to remove so that every determinant value has one dependent
     value; the baseline is the same for a determinant that never changes.
 
-    Rows are counted once per unordered pair and combination of values, and
-    both directions come from these counts. Every count is combined before its
-    shuffle, so a value on most rows costs no more than a rare one.
+    All but the violations follow from counts per field and value. Pairs of
+    values are counted only where both values stand in several rows, so fields
+    that are nearly unique cost no more than a row each. Every count is combined
+    before its shuffle, so a value on most rows costs no more than a rare one.
+    Up to 62 fields.
     """
-    pairs = list(combinations(fields, 2))
-    cells = [
-        F.when(
-            F.col(a).isNotNull() & F.col(b).isNotNull(),
-            F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
+    spark, every = df.sparkSession, range(len(fields))
     texts = df.select(*[F.col(f).cast("string").alias(f) for f in fields])
-    joint = texts.select(F.inline(F.array_compact(F.array(*cells)))).groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("n"))
-    sides = F.array(
-        F.struct(F.lit(True).alias("first"), F.col("a").alias("value")),
-        F.struct(F.lit(False).alias("first"), F.col("b").alias("value")),
-    )
+    # Two checksums keep different rows apart; equal rows have no value of their own. A checksum skips NULLs, hence their places.
+    gaps = F.array(*[F.col(f).isNull() for f in fields])
+    texts = texts.withColumn("row", F.struct(F.xxhash64(gaps, *fields).alias("x"), F.xxhash64(*reversed(fields), gaps).alias("y")))
+    cells = F.array(*[F.struct(F.lit(i).alias("field"), F.col(f).alias("value")) for i, f in enumerate(fields)])
     values = (
-        joint.select("pair", "n", F.inline(sides))
-        .groupBy("pair", "first", "value")
-        .agg(F.sum("n").alias("n"), F.max("n").alias("top"))
+        texts.select(*[F.col(f).isNotNull().alias(f"set_{i}") for i, f in enumerate(fields)], F.inline(cells))
+        .where("value IS NOT NULL")
+        .groupBy("field", "value")
+        .agg(*[F.count_if(f"set_{i}").alias(f"n_{i}") for i in every])
     )
-    found = values.groupBy("pair").agg(
-        *[
-            measure.alias(f"{name}_{side}")
-            for side, on in (("a", F.col("first")), ("b", ~F.col("first")))
-            for name, measure in (
-                ("rows", F.sum(F.when(on, F.col("n")))),
-                ("values", F.count_if(on)),
-                ("violations", F.sum(F.when(on, F.col("n") - F.col("top")))),
-                ("largest", F.max(F.when(on, F.col("n")))),
-            )
-        ]
+    measures = {"rows": F.sum, "values": lambda n: F.count_if(n > 0), "largest": F.max}
+    found = values.groupBy("field").agg(
+        *[F.array(*[measure(F.col(f"n_{i}")) for i in every]).alias(name) for name, measure in measures.items()]
+    )
+    names = F.array(*[F.lit(f) for f in fields])
+    ways = spark.range(len(fields)).select(F.col("id").cast("int").alias("i"), F.explode(F.sequence(F.lit(0), F.lit(len(fields) - 1))).alias("j"))
+    counts = (
+        ways.where("i <> j")
+        .join(found.select(F.col("field").alias("i"), "rows", "values"), "i", "left")
+        .join(found.select(F.col("field").alias("j"), "largest"), "j", "left")
+        .join(_repeated_together(texts, fields).withColumnsRenamed({"determinant": "i", "dependent": "j"}), ["i", "j"], "left")
+        .select("i", "j", *[F.coalesce(c, F.lit(0)).alias(n) for n, c in {
+            "rows": F.get("rows", F.col("j")), "values": F.get("values", F.col("j")), "largest": F.get("largest", F.col("i")), "spared": F.col("spared"),
+        }.items()])
+    )
+    return counts.select(
+        F.get(names, F.col("i")).alias("determinant"),
+        F.get(names, F.col("j")).alias("dependent"),
+        "rows",
+        F.col("values").alias("determinant_values"),
+        (F.col("rows") - F.col("values") - F.col("spared")).alias("violations"),
+        (F.col("rows") - F.col("largest")).alias("baseline_violations"),
     )
-    names = F.array(*[F.struct(F.lit(i).alias("pair"), F.lit(a).alias("a"), F.lit(b).alias("b")) for i, (a, b) in enumerate(pairs)])
-    listed = df.sparkSession.range(1).select(F.inline(names)).join(found, "pair", "left")
-
-    def direction(determinant: str, dependent: str):
-        counts = {
-            "rows": F.col("rows_a"),
-            "determinant_values": F.col(f"values_{determinant}"),
-            "violations": F.col(f"violations_{determinant}"),
-            "baseline_violations": F.col("rows_a") - F.col(f"largest_{dependent}"),
-        }
-        return F.struct(
-            F.col(determinant).alias("determinant"),
-            F.col(dependent).alias("dependent"),
-            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for name, c in counts.items()],
-        )
-
-    return listed.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -10,6 +11,7 @@ import pytest
 
 from plumbline import session
 from plumbline.operators import numbering
+from plumbline.operators.dependencies import discover_dependencies
 from plumbline.plans import feed, jobs, orders, trust
 from plumbline.sources.tables import ORDER_FIELD_NAMES, ORDER_LINES, SHOP_ORDERS, order_lines, shop_orders
 
@@ -47,10 +49,9 @@ def test_hotspots_leave_out_even_shares(spark, scratch):
     assert [tuple(r) for r in got] == [("zero_or_null_cost", "merchant_id", "3", 1, 1, 0.6)]
 
 
-def test_dependencies(spark, odd, scratch):
-    rows = shop_orders(spark, odd).collect()
+def dependency_counts(rows, fields):
     want = set()
-    for a, b in permutations(ORDER_FIELD_NAMES, 2):
+    for a, b in permutations(fields, 2):
         groups, alone = defaultdict(Counter), Counter()
         for r in rows:
             if r[a] is not None and r[b] is not None:
@@ -58,6 +59,20 @@ def test_dependencies(spark, odd, scratch):
                 alone[r[b]] += 1
         n = alone.total()
         want.add((a, b, n, len(groups), n - sum(max(g.values()) for g in groups.values()), n - max(alone.values(), default=0)))
+    return want
+
+
+def test_dependencies_with_gaps_and_rare_values(spark):
+    draw = random.Random(5)
+    fields = ["a", "b", "c"]
+    for values in ("xy", "uvwxyz"):
+        rows = [{f: draw.choice([None, None, *values]) for f in fields} for _ in range(12)]
+        df = spark.createDataFrame([tuple(r.values()) for r in rows], "a string, b string, c string")
+        assert {tuple(r) for r in discover_dependencies(df, fields).collect()} == dependency_counts(rows, fields)
+
+
+def test_dependencies(spark, odd, scratch):
+    want = dependency_counts(shop_orders(spark, odd).collect(), ORDER_FIELD_NAMES)
     got = [tuple(r) for r in orders.dependency_discovery(spark, odd).collect()]
     assert len(got) == 240 and set(got) == want
     empty = orders.dependency_discovery(spark, write_tables(spark, scratch)).collect()
