@@ -6,6 +6,9 @@ worklist until they too are searched and unwrapped. A layer that was seen
 before at the same place is skipped, so data that unpacks to itself ends the
 loop. Each layer knows where its characters came from, so every find has a span
 in the text.
+
+Compressed data is unpacked as a stream. A large layer comes in blocks that are
+cut where no find, encoded run or packed data goes on, one block at a time.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import bz2
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -48,20 +51,30 @@ BASE64 = re.compile(
 # find has twelve characters ("token=" and a value), so other bytes only separate.
 READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12,}")
 
-# A layer that unpacks to more than this is reported as a find of its own.
-MAX_UNPACKED = 64 << 20
+# Unpacked bytes that are searched at once.
+BLOCK = 16 << 20
+# Where a block may end: after a byte that is part of no find and no encoding, or between two plain words.
+LAST_CUT = re.compile(rb"""(?s:.*)(?:[^A-Za-z0-9+/_.=\-"':%\\ \r\n]|[G-Zg-z] (?=[A-Za-z0-9]))""")
+# Data without such a place is cut here, after all, and reported as a find of its own, as is what
+# unpacks to more than any real file would: only data made to stall its readers does.
+LONGEST_RUN = 64 << 20
+MAX_UNPACKED = 1 << 30
+# Bytes that blocks share where data had to be cut.
+OVERLAP = 1 << 16
 
 
 class Layer(NamedTuple):
-    """Text with the place in the original of each character; ``None``: the original itself."""
+    """Text with the places in the original of each character, or of all; ``None``: the original itself."""
 
     text: str
-    starts: np.ndarray | None
-    ends: np.ndarray | None
+    starts: np.ndarray | int | None
+    ends: np.ndarray | int | None
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         if self.starts is None:
             return start, end
+        if isinstance(self.starts, int):
+            return self.starts, self.ends
         return int(self.starts[start:end].min()), int(self.ends[start:end].max())
 
 
@@ -87,20 +100,23 @@ def _unicode_text(escapes: str) -> str | None:
 
 def _unescaped(layer: Layer, escapes: re.Pattern, decode) -> Layer | None:
     """The layer with all escapes of one kind replaced, so that finds may cross their edges."""
+    if isinstance(layer.starts, int):
+        text = escapes.sub(lambda m: m[0] if (plain := decode(m[0])) is None else plain, layer.text)
+        return None if text == layer.text else layer._replace(text=text)
     parts, starts, ends, at = [], [], [], 0
 
     def keep(a: int, b: int) -> None:
         parts.append(layer.text[a:b])
-        starts.append(np.arange(a, b) if layer.starts is None else layer.starts[a:b])
-        ends.append(np.arange(a + 1, b + 1) if layer.ends is None else layer.ends[a:b])
+        starts.append(np.arange(a, b, dtype="i4") if layer.starts is None else layer.starts[a:b])
+        ends.append(np.arange(a + 1, b + 1, dtype="i4") if layer.ends is None else layer.ends[a:b])
 
     for m in escapes.finditer(layer.text):
         if (plain := decode(m[0])) is not None:
             keep(at, m.start())
             start, end = layer.span(*m.span())
             parts.append(plain)
-            starts.append(np.full(len(plain), start))
-            ends.append(np.full(len(plain), end))
+            starts.append(np.full(len(plain), start, "i4"))
+            ends.append(np.full(len(plain), end, "i4"))
             at = m.end()
     if not at:
         return None
@@ -123,89 +139,143 @@ UNPACKERS = {
     b"\x28\xb5\x2f\xfd": _zstd,
 }
 SIGN = re.compile(b"|".join(map(re.escape, UNPACKERS)))
-# Packed bytes taken at a time; what came out before a damaged place is kept.
+# Packed bytes taken and unpacked bytes given at a time; what came out before a damaged place is kept.
 STEP = 1024
+PIECE = 1 << 20
+
 
+def _member(data: bytes, at: int, sign: bytes) -> Generator[bytes | None, None, int | None]:
+    """What the compressed data at a place unpacks to, piece by piece; ``None`` at last if that is too much.
 
-def _member(data: bytes, at: int, sign: bytes, room: int) -> tuple[bytes, int | None]:
-    """What the compressed data at a place unpacks to, up to ``room`` bytes or a little more, and its end if it is whole."""
-    unpacker, out, size = UNPACKERS[sign](), [], 0
-    limit = () if UNPACKERS[sign] is _zstd else (room,)
+    Returns its end, which lies past the end of ``data`` if more was to come, or ``None`` for damaged data.
+    """
+    unpacker, size = UNPACKERS[sign](), 0
+    limit = () if UNPACKERS[sign] is _zstd else (PIECE,)
     try:
-        while at < len(data) and size < room:
-            out.append(unpacker.decompress(data[at : at + STEP], *limit))
-            size, at = size + len(out[-1]), at + STEP
+        for at in range(at, len(data), STEP):
+            packed, more = data[at : at + STEP], True
+            while more and not unpacker.eof:
+                piece = unpacker.decompress(packed, *limit)
+                packed = getattr(unpacker, "unconsumed_tail", b"")
+                more = packed or (limit and len(piece) == PIECE)
+                size += len(piece)
+                if piece:
+                    yield piece
+                if size > MAX_UNPACKED:
+                    yield None
+                    return None
             if unpacker.eof:
-                return b"".join(out), min(at, len(data)) - len(unpacker.unused_data)
+                return min(at + STEP, len(data)) - len(unpacker.unused_data)
     except (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError, ValueError):
-        pass
-    return b"".join(out), None
+        return None
+    return len(data) + 1
 
 
-def _unpacked(data: bytes) -> Iterator[bytes | None]:
-    """Each stretch of compressed data, its members joined; ``None`` for one that unpacks to too much."""
-    parts, size, end, at = [], 0, None, 0
+def _stretches(data: bytes) -> Iterator[bytes | None]:
+    """The pieces of all compressed data, with an empty one before each stretch of members that follow each other."""
+    end, at = None, 0
     while m := SIGN.search(data, at):
         # Members may have zeros between them.
         if end is None or data[end : m.start()].strip(b"\0"):
-            if parts:
-                yield b"".join(parts)
-            parts, size = [], 0
-        part, end = _member(data, m.start(), m[0], MAX_UNPACKED + 1 - size)
-        parts, size, at = parts + [part] if part else parts, size + len(part), end or m.start() + 1
-        if size > MAX_UNPACKED:
+            yield b""
+        end = yield from _member(data, m.start(), m[0])
+        at = end or m.start() + 1
+
+
+def _unfinished(data: bytes) -> int:
+    """Start of the first compressed data that goes on after the end, or the end."""
+    at = 0
+    while m := SIGN.search(data, at):
+        member = _member(data, m.start(), m[0])
+        try:
+            while True:
+                next(member)
+        except StopIteration as done:
+            end = done.value
+        if end and end > len(data):
+            return m.start()
+        at = end or m.start() + 1
+    return len(data)
+
+
+def _unpacked(data: bytes) -> Iterator[bytes | None]:
+    """Each stretch of compressed data in blocks; ``None`` for one that had to be cut."""
+    parts, size, full = [], 0, BLOCK
+    for piece in _stretches(data):
+        if piece is None:
             yield None
-            parts, size, end = [], 0, None
-    if parts:
+        elif not piece:
+            if size:
+                yield b"".join(parts)
+            parts, size, full = [], 0, BLOCK
+        else:
+            parts.append(piece)
+            size += len(piece)
+            if size >= full:
+                block = b"".join(parts)
+                cut = LAST_CUT.match(block, 0, _unfinished(block))
+                if cut:
+                    yield block[: cut.end()]
+                    block = block[cut.end() :]
+                elif size >= LONGEST_RUN:
+                    yield block
+                    yield None
+                    block = block[-OVERLAP:]
+                parts, size, full = [block], len(block), len(block) + BLOCK
+    if size:
         yield b"".join(parts)
 
 
 def _decoded(layer: Layer, m: re.Match, seen: set) -> Iterator[Layer | None]:
-    """The readable text in a base64 run and in all that it unpacks to; ``None`` for data that unpacks to too much."""
+    """The readable text in a base64 run and in all that it unpacks to; ``None`` for data that had to be cut."""
     run = re.sub(r"[\r\n=]", "", m[0]).replace("-", "+").replace("_", "/")
     start, end = layer.span(*m.span())
     # Letters and signs before the data may belong to the run, so it is read from each of four places.
-    work = [binascii.a2b_base64(run[k : len(run) - ((len(run) - k) % 4 == 1)] + "=" * (-(len(run) - k) % 4 % 3)) for k in range(4)]
+    work = [(binascii.a2b_base64(run[k : len(run) - ((len(run) - k) % 4 == 1)] + "=" * (-(len(run) - k) % 4 % 3)) for k in range(4))]
     while work:
-        data = work.pop()
-        # Equal bytes and text have equal hashes; the type keeps them apart.
-        if (mark := hash((bytes, data, start))) in seen:
-            continue
-        seen.add(mark)
-        if readable := READABLE.findall(data):
-            text = b"\0".join(readable).decode("ascii")
-            yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
-        for inner in _unpacked(data):
-            if inner is None:
+        for data in work[-1]:
+            if data is None:
                 yield None
+            # Equal bytes and text have equal hashes; the type keeps them apart.
+            elif (mark := hash((bytes, data, start))) not in seen:
+                seen.add(mark)
+                if readable := READABLE.findall(data):
+                    yield Layer(b"\0".join(readable).decode("ascii"), start, end)
+                work.append(_unpacked(data))
+                break
+        else:
+            work.pop()
+
+
+def _layers_below(layer: Layer, seen: set, finds: set) -> Iterator[Layer]:
+    """What one step of unwrapping gives; data that had to be cut joins the finds."""
+    if "%" in layer.text and (plain := _unescaped(layer, URL_ESCAPES, _url_text)):
+        yield plain
+    if "\\" in layer.text and (plain := _unescaped(layer, UNICODE_ESCAPES, _unicode_text)):
+        yield plain
+    for m in BASE64.finditer(layer.text):
+        for inner in _decoded(layer, m, seen):
+            if inner:
+                yield inner
             else:
-                work.append(inner)
+                a, b = layer.span(*m.span())
+                finds.add((a, KINDS.index("oversized"), b))
 
 
 def all_finds(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """The base finds and those in every layer below, by start and kind."""
-    finds, seen, work = set(base), set(), [Layer(text, None, None)]
+    finds, seen = set(base), set()
+    # Layers are made when their turn comes, so few are held at once.
+    work = [_layers_below(Layer(text, None, None), seen, finds)]
     while work:
-        layer = work.pop()
-        if layer.starts is not None:
-            mark = hash((layer.text, int(layer.starts[0]) if len(layer.starts) else 0))
-            if mark in seen:
-                continue
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        mark = hash((layer.text, layer.span(0, 1)[0] if layer.text else 0))
+        if mark not in seen:
             seen.add(mark)
-            for start, kind, end in base_finds(layer.text):
-                a, b = layer.span(start, end)
-                finds.add((a, kind, b))
-        if "%" in layer.text:
-            work.append(_unescaped(layer, URL_ESCAPES, _url_text))
-        if "\\" in layer.text:
-            work.append(_unescaped(layer, UNICODE_ESCAPES, _unicode_text))
-        for m in BASE64.finditer(layer.text):
-            for inner in _decoded(layer, m, seen):
-                if inner is None:
-                    a, b = layer.span(*m.span())
-                    finds.add((a, KINDS.index("oversized"), b))
-                work.append(inner)
-        work = [x for x in work if x is not None]
+            finds.update((a, kind, b) for start, kind, end in base_finds(layer.text) for a, b in [layer.span(start, end)])
+            work.append(_layers_below(layer, seen, finds))
     return sorted(finds)
 
 
