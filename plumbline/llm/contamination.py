@@ -2,9 +2,10 @@
 
 Each shard of the documents gets a suffix array over its words. Every suffix
 of the benchmark is searched in it by bisection, which finds all places of its
-first words at once, and the longest verbatim matches from there. Suffixes
-that run into a word unknown to the benchmark before the shortest match could
-end are left out of the array; none of them can match.
+first words at once. From there the longest verbatim match is looked up in the
+benchmark's own sorted suffixes. Suffixes that run into a word unknown to the
+benchmark before the shortest match could end are left out of the array; none of
+them can match.
 
 The documents stay where they are. Only the benchmark travels, in blocks of
 bounded size.
@@ -13,6 +14,7 @@ bounded size.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,29 +36,42 @@ SHARD_WORDS = 1 << 20
 FOUND = "n_words long, n_hit long, items array<string>, match_start long, match_words long, hit_bits binary"
 
 
+def sorted_suffixes(words: np.ndarray, longest: int) -> np.ndarray:
+    """Starts of all suffixes in order of their first ``longest`` words, by prefix doubling."""
+    rank, step = words, 1
+    while True:
+        after = np.concatenate([rank[step:], np.zeros(min(step, len(rank)), rank.dtype)])
+        order = np.lexsort((after, rank))
+        if 2 * step >= longest:
+            return order.astype("i4")
+        differs = (np.diff(rank[order]) != 0) | (np.diff(after[order]) != 0)
+        rank = np.empty(len(words), "i8")
+        rank[order] = np.concatenate([[1], 1 + np.cumsum(differs)])
+        step *= 2
+
+
 class Benchmark:
-    """The windows of a block of benchmark items, ready to be searched.
+    """The windows of a block of benchmark items, ready to be searched, and its sorted suffixes.
 
-    ``windows`` has a row for each different window, as word numbers from 1,
-    filled up with 0; ``places`` says where in ``words`` each first stands.
+    ``first`` and ``last`` bound each different window, as word numbers from 1.
+    ``words`` has the numbers of all items, each item ended by 0.
     """
 
     def __init__(self, items: list[tuple[str, str | None]], window: int):
         self.window, self.numbers = window, {}
         owners: dict[bytes, set[str]] = {}
-        places, texts, at = {}, [], 0
+        texts = []
         for item, text in items:
             ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in plain_words(text)]
             row = np.array([*ids, 0], ">u4")
             for start in range(max(1, len(ids) - window + 1) if ids else 0):
                 key = row[start : min(start + window, len(ids))].tobytes()
                 owners.setdefault(key, set()).add(item)
-                places.setdefault(key, at + start)
             texts.append(row)
-            at += len(row)
-        self.words = np.concatenate([*texts, np.zeros(1, ">u4")]).astype("i8")
+        self.words = np.concatenate([*texts, np.zeros(1, ">u4")])
+        self.bytes = self.words.astype(">u4").tobytes()  # sort like their words
+        self.order = sorted_suffixes(self.words.astype("i8"), max(map(len, texts), default=1))
         self.owners = [sorted(x) for x in owners.values()]
-        self.places = np.array(list(places.values()), int)
         self.lengths = np.array([len(k) // 4 for k in owners], int)
         self.shortest = int(self.lengths.min()) if owners else 0
         width = 4 * window
@@ -80,14 +95,30 @@ def suffix_array(words: np.ndarray, depth: int, shortest: int) -> tuple[np.ndarr
     return starts[order], keys[order]
 
 
-def match_lengths(a: np.ndarray, a_at: np.ndarray, b: np.ndarray, b_at: np.ndarray) -> np.ndarray:
-    """Words that agree from each pair of places on; word 0, which ends both, never does."""
-    lengths, going = np.zeros(len(a_at), int), np.arange(len(a_at))
-    while len(going):
-        x = a[a_at[going] + lengths[going]]
-        going = going[(x == b[b_at[going] + lengths[going]]) & (x != 0)]
-        lengths[going] += 1
-    return lengths
+def longest_match(words: np.ndarray, places: np.ndarray, covered: np.ndarray, tests: Benchmark) -> tuple[int, int]:
+    """Start and length of the longest run of covered words that stands in the benchmark; the first of equals.
+
+    ``places`` are the starts of windows, in order.
+    """
+    text, best, best_at = words.astype(">u4"), 0, 0
+    gaps = np.append(np.flatnonzero(~covered), len(covered))
+    ends = gaps[np.searchsorted(gaps, places)]
+    for at, end in zip(places.tolist(), ends.tolist()):
+        size = best + 1
+        # Most places can't beat the longest so far and need one look at most.
+        while size <= end - at:
+            part = text[at : at + size]
+            i = bisect_left(tests.order, part.tobytes(), key=lambda b: tests.bytes[4 * b : 4 * (b + size)])
+            for b in tests.order[max(0, i - 1) : i + 1].tolist():
+                there = tests.words[b : b + size]
+                same = part[: len(there)] == there
+                length = len(same) if same.all() else int(same.argmin())
+                if length > best:
+                    best, best_at = length, at
+            if best < size or size == end - at:
+                break
+            size = min(2 * size, end - at)
+    return best_at, best
 
 
 def search_shard(docs: list[list[bytes]], tests: Benchmark) -> list[tuple[np.ndarray, set[str], int, int]]:
@@ -108,18 +139,14 @@ def search_shard(docs: list[list[bytes]], tests: Benchmark) -> list[tuple[np.nda
     np.add.at(edges, places, 1)
     np.add.at(edges, places + tests.lengths[window], -1)
     covered = edges.cumsum() > 0
-    # A match starts where the words before differ; the others are parts of it.
-    heads = (places == 0) | (words[places - 1] != tests.words[tests.places[window] - 1]) | (words[places - 1] == 0)
-    lengths = np.zeros(len(places), int)
-    lengths[heads] = match_lengths(words, places[heads], tests.words, tests.places[window[heads]])
-    lengths = np.maximum(lengths, tests.lengths[window])
     owner = np.searchsorted(starts, places, "right") - 1
-    order = np.lexsort((places, -lengths, owner))  # each document's longest match first
+    order = np.lexsort((places, owner))
     docs_hit, firsts = np.unique(owner[order], return_index=True)
     for doc, mine in zip(docs_hit, np.split(order, firsts[1:])):
-        at, best = starts[doc], mine[0]
+        inside = slice(starts[doc], starts[doc] + sizes[doc])
         items = {item for w in np.unique(window[mine]) for item in tests.owners[w]}
-        found[doc] = covered[at : at + sizes[doc]], items, int(places[best] - at), int(lengths[best])
+        longest = longest_match(words[inside], np.unique(places[mine]) - starts[doc], covered[inside], tests)
+        found[doc] = covered[inside], items, *longest
     return found
 
 

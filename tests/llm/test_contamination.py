@@ -12,7 +12,7 @@ from plumbline.llm.text_stats import plain_words
 def brute_force(docs, items, window):
     out = []
     for words in docs:
-        hit, found = [False] * len(words), set()
+        hit, found, starts = [False] * len(words), set(), set()
         for name, text in items:
             test = plain_words(text)
             for start in range(max(1, len(test) - window + 1) if test else 0):
@@ -20,8 +20,12 @@ def brute_force(docs, items, window):
                 for at in range(len(words) - len(part) + 1):
                     if words[at : at + len(part)] == part:
                         found.add(name)
+                        starts.add(at)
                         hit[at : at + len(part)] = [True] * len(part)
-        out.append((hit, found))
+        runs = {tuple(t[i:j]) for t in (plain_words(text) for _, text in items) for i in range(len(t)) for j in range(i + 1, len(t) + 1)}
+        matches = [(i - j, i) for i in starts for j in range(i + 1, len(words) + 1) if all(hit[i:j]) and tuple(words[i:j]) in runs]
+        less, start = min(matches, default=(0, 0))
+        out.append((hit, found, start, -less))
     return out
 
 
@@ -33,7 +37,7 @@ def test_search_finds_every_window():
         docs = [[draw.choice(letters + "z").encode() for _ in range(draw.randrange(0, 40))] for _ in range(6)]
         window = draw.randrange(1, 5)
         got = search_shard(docs, Benchmark(items, window))
-        assert [(covered.tolist(), found) for covered, found, _, _ in got] == brute_force(docs, items, window)
+        assert [(covered.tolist(), *more) for covered, *more in got] == brute_force(docs, items, window)
 
 
 def rows_of(spark, texts, items):
@@ -56,6 +60,13 @@ def test_matches_in_tables(spark, monkeypatch):
         assert (got[1][0]["match_start"], got[1][0]["match_words"]) == (700, 30)
 
 
+def test_longest_match_among_items_with_one_beginning(spark):
+    start = " ".join(f"w{i}" for i in range(13))
+    ends = [" ".join(f"{c}{i}" for i in range(20)) for c in "abc"]
+    found, _ = rows_of(spark, [f"x {start} y {start} {ends[1]} {ends[0]}"], [(i, f"{start} {end}") for i, end in enumerate(ends)])[0]
+    assert (found["match_start"], found["match_words"]) == (15, 33)
+
+
 def test_empty_tables(spark):
     assert rows_of(spark, [], [(1, "a")]) == []
     assert [x["n_hit"] for x, _ in rows_of(spark, ["a b"], [])] == [0]
