@@ -27,16 +27,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 def _numbered_lines(text: Column) -> Column:
     """Lines with a word, each with its number in the text, and an end mark without one."""
     lines = F.transform(
-        F.split(text, "\n"), lambda line, i: F.struct(i.alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"), F.md5(line).alias("id"))
+        F.split(text, "\n"), lambda line, i: F.struct(i.alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"), F.unhex(F.md5(line)).alias("id"))
     )
-    end = F.struct(F.lit(-1).alias("line"), F.lit(0).alias("words"), F.lit("").alias("id"))
+    end = F.struct(F.lit(-1).alias("line"), F.lit(0).alias("words"), F.unhex(F.lit("")).alias("id"))
     return F.concat(F.filter(lines, lambda x: x["words"] > 0), F.array(end))
 
 
 def _named(runs: DataFrame, by: list[str]) -> DataFrame:
     """``place, name`` of the runs that stand in several places; the name is the first of them."""
     names = runs.groupBy(*by).agg(F.min("place").alias("name"), F.count("*").alias("copies")).where("copies > 1")
-    return runs.join(names, by).select("place", "name")
+    # Spark can split a very common run's rows among tasks if both sides of the join are tables, not if one is a grouping.
+    return runs.join(stored(names.drop("copies"), "names"), by).select("place", "name")
 
 
 def run_names(lines: DataFrame, longest: int) -> DataFrame:
@@ -86,7 +87,7 @@ def repeated_passages(lines: DataFrame, least_words: int = LEAST_WORDS) -> DataF
     tails = names.select("level", F.col("place").alias("tail"), F.col("name").alias("tail_name"))
     runs = stored(runs.join(names, ["level", "place"]).join(tails, ["level", "tail"]), "passages")
     key = ["length", "name", "tail_name"]
-    first = runs.groupBy(*key).agg(F.min("place").alias("first"))
+    first = stored(runs.groupBy(*key).agg(F.min("place").alias("first")), "first-places")
     return runs.join(first, key).where("place > first").select("row", "place", "length")
 
 
