@@ -48,7 +48,9 @@ def _stem_places(texts: list[str]) -> Counter:
         before = np.fromiter(map(zlib.crc32, [b"", *words[:-1]] if words else []), "u8", len(words))
         for n in (4, 5):
             stems = np.fromiter((numbers.setdefault(w[:n], len(numbers)) for w in words), "u8", len(words))
-            pairs.append((stems << np.uint64(32) | before)[np.fromiter(map(len, words), int, len(words)) >= n])
+            # A shorter word is its own beginning.
+            long_enough = np.fromiter(map(len, words), int, len(words)) >= (1 if n == 4 else n)
+            pairs.append((stems << np.uint64(32) | before)[long_enough])
         if len(pairs) > 1000:
             pairs = [np.unique(np.concatenate(pairs))]
     places = np.bincount((np.unique(np.concatenate(pairs)) >> np.uint64(32)).astype(int), minlength=len(numbers))

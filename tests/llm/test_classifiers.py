@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from plumbline.llm.labelled import in_fold
 from plumbline.llm.quality_classifier import isotonic_curve, quality_scores
 from plumbline.llm.quality_rules import apply_quality_rules, train_forest
 from plumbline.llm.text_stats import COUNTS, text_row
-from plumbline.llm.toxicity import toxicity
+from plumbline.llm.toxicity import toxic_stems, toxicity, toxicity_scores, train_toxicity
 
 from conftest import data_dir
 
@@ -35,6 +36,17 @@ def test_toxicity_of_unseen_documents(tables):
     assert found > 0.65 and spared > 0.93
 
 
+def test_short_words_mark_toxic_texts():
+    """The insult "zog" is made up for the test."""
+    draw = random.Random(1)
+    prose = lambda: " ".join("".join(draw.choices("abcdefghi", k=draw.randrange(2, 8))) for _ in range(60))
+    texts = [prose() + (" zog " + prose() + " you zog" if i % 4 == 0 else "") for i in range(1200)]
+    labels = [int(i % 4 == 0) for i in range(1200)]
+    assert b"zog" in toxic_stems([t for t, x in zip(texts, labels) if x], [t for t, x in zip(texts, labels) if not x])
+    scores = toxicity_scores(texts[800:], train_toxicity(texts[:800], labels[:800]))
+    assert ((scores >= 0.3) == np.array(labels[800:])).mean() > 0.95
+
+
 def test_quality_of_unseen_documents(tables):
     docs, labels = tables
     held_out = in_fold("doc_id", 5, 0)
