@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline import session
-from plumbline.operators import uniqueness, validity
+from plumbline.operators import history, uniqueness, validity
 from plumbline.sources import feed as feedparse
 from plumbline.sources import buckets, store
 from plumbline.sources.tables import ORDER_FIELD_NAMES, ORDER_FIELDS, ORDER_FEED, ORDER_TIMESTAMPS, order_feed, shop_orders
@@ -124,13 +124,11 @@ def timestamp_calendar_validity(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- versions
 
-def newest_versions(table_rows: DataFrame, feed_rows: DataFrame) -> DataFrame:
-    """Newest version per order id over table rows and accepted export rows.
+def all_versions(table_rows: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Order rows of both sources that have an order id, with ``version_at`` and what else ranks them.
 
     Table rows are versioned by ``loaded_at``; export rows by ``received_at``,
-    then ``row_no``, then ``file_name``, and win a tie with a table row. One
-    ``max_by`` aggregate picks the winner, reducing each id map-side. The column
-    ``version`` holds what the versions are compared by.
+    then ``row_no``, then ``file_name``, and win a tie with a table row.
     """
     t = table_rows.select(
         *ORDER_FIELD_NAMES,
@@ -146,7 +144,16 @@ def newest_versions(table_rows: DataFrame, feed_rows: DataFrame) -> DataFrame:
         F.col("row_no").alias("__row_no"),
         F.col("file_name").alias("__file"),
     )
-    u = t.unionByName(f).where(F.col(KEY).isNotNull())
+    return t.unionByName(f).where(F.col(KEY).isNotNull())
+
+
+def newest_versions(table_rows: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Newest version per order id over table rows and accepted export rows.
+
+    One ``max_by`` aggregate picks the winner, reducing each id map-side. The
+    column ``version`` holds what the versions are compared by.
+    """
+    u = all_versions(table_rows, feed_rows)
     order = F.struct("version_at", "__src", "__row_no", "__file")
     win = u.groupBy(F.col(KEY).alias("__k")).agg(
         F.max_by(F.struct(*ORDER_FIELD_NAMES, "version_at", order.alias(VERSION)), order).alias("__v")
@@ -154,6 +161,28 @@ def newest_versions(table_rows: DataFrame, feed_rows: DataFrame) -> DataFrame:
     return win.select(*[F.col("__v")[c].alias(c) for c in [*ORDER_FIELD_NAMES, "version_at", VERSION]])
 
 
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of each order with the time in which it was valid; return the history.
+
+    An order has one version per time. Of its rows at that time an export row
+    counts first, and among table rows the one with the largest values. A version
+    with the same values as the one before adds nothing.
+    """
+    session.checkpoint_root(spark)
+    order = F.struct("__src", "__row_no", "__file", F.struct(*ORDER_FIELD_NAMES).alias("row"))
+    at_once = (
+        all_versions(shop_orders(spark, root), accepted_feed_rows(spark, root))
+        .groupBy(KEY, "version_at")
+        .agg(F.max(order).alias("last"))
+        .select(KEY, "version_at", "last.row")
+        .checkpoint()
+    )
+    periods = history.validity_periods(at_once, KEY, "version_at", "row")
+    path = session.job_dir(spark, "order_history", root)
+    store.overwrite(periods.select("row.*", "valid_from", "valid_to"), path)
+    return store.read(spark, path)
+
+
 def upsert_orders_from_feed(spark: SparkSession, root: str) -> DataFrame:
     """Merge accepted export rows into the order table, newest version per id.
 

@@ -14,7 +14,7 @@ from plumbline import session
 from plumbline.functions.numeric import floor_div
 from plumbline.functions.text import ORDER_ID_PATTERN, light_normalize, replace_all, replace_first, text_length
 from plumbline.functions import timestamps as ts
-from plumbline.operators import categorical, completeness, dependencies, integrity, numbering, outliers, rules, uniqueness, validity
+from plumbline.operators import alerts, categorical, completeness, dependencies, integrity, numbering, outliers, rules, uniqueness, validity
 from plumbline.plans import order_rules
 from plumbline.sources.tables import (
     LINE_FIELD_NAMES,
@@ -184,6 +184,16 @@ def audit_trend_by_load_day(spark: SparkSession, root: str) -> DataFrame:
     return o.unionByName(li)
 
 
+def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose load breaks a row rule or lacks a field far more often than the four weeks before."""
+    day = {"day": F.to_date(F.col("loaded_at"))}
+    missing = [rules.Rule(f"missing_{f}", F.col(f).isNull()) for f in ORDER_FIELD_NAMES]
+    o = rules.audit_by(shop_orders(spark, root), day, "shop_orders", order_rules.order_row_rules() + missing)
+    li = rules.audit_by(order_lines(spark, root), day, "order_lines", order_rules.line_row_rules())
+    counts = o.unionByName(li).withColumnsRenamed({"rule": "measure", "total_rows": "rows"})
+    return alerts.rate_alerts(counts.where(F.col("day").isNotNull()), ["table_name", "measure"])
+
+
 def line_defect_flags(spark: SparkSession, root: str) -> DataFrame:
     """Line rows that break at least one line rule, with every broken rule named."""
     flagged = integrity.flag_unmatched(order_lines(spark, root), shop_orders(spark, root), KEY, "__orphan")

@@ -7,6 +7,8 @@ Exact percentages use integer arithmetic: ``(20000 * n + d) // (2 * d)``
 hundredths, rounded half up.
 """
 
+from plumbline.sources.tables import ORDER_FEED, ORDER_FIELD_NAMES, ORDER_LINES, SHOP_ORDERS
+
 # Percent text of n / d, exactly, two places, half up; NULL when d is 0.
 _PCT = (
     "CASE WHEN {d} > 0 THEN "
@@ -257,6 +259,32 @@ AUDIT_TREND_BY_LOAD_DAY_SQL = " UNION ALL ".join(
     ]
 )
 
+_MISSING_BY_LOAD_DAY = " UNION ALL ".join(
+    f"SELECT CAST(loaded_at AS DATE), 'shop_orders', 'missing_{f}', count(*) - count({f}), count(*) FROM shop_orders GROUP BY 1"
+    for f in ORDER_FIELD_NAMES
+)
+
+QUALITY_ALERTS_SQL = f"""
+WITH counts AS ({AUDIT_TREND_BY_LOAD_DAY_SQL} UNION ALL {_MISSING_BY_LOAD_DAY}),
+shares AS (
+  SELECT c.day, c.table_name, c.rule, c.total_rows, c.violations, (sum(e.violations) + 1) / (sum(e.total_rows) + 2) AS p
+  FROM counts c JOIN counts e ON e.table_name = c.table_name AND e.rule = c.rule AND e.day BETWEEN c.day - 28 AND c.day - 1
+  GROUP BY ALL
+)
+SELECT day, table_name, rule AS measure, total_rows AS rows, violations, total_rows * p AS expected,
+       (violations - total_rows * p) / sqrt(total_rows * p * (1 - p)) AS score
+FROM shares WHERE score > 5
+"""
+
+VALUE_FORMATS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+    f"regexp_replace(regexp_replace({c}, '\\p{{L}}+', 'a', 'g'), '[0-9]+', '9', 'g') AS format, count(*) AS rows, "
+    f"min(length({c})) AS min_length, max(length({c})) AS max_length, min({c}) AS example "
+    f"FROM {table} WHERE {c} IS NOT NULL GROUP BY 3"
+    for table, schema in (("shop_orders", SHOP_ORDERS), ("order_lines", ORDER_LINES), ("order_feed", ORDER_FEED))
+    for c in (f.name for f in schema.fields if f.dataType.typeName() == "string")
+)
+
 FULFILLED_BEFORE_ORDERED_SQL = """
 SELECT count(*) FILTER (WHERE order_dt > fulfilled_dt) AS wrong_fulfilled_dt FROM shop_orders
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.operators import profile
+from plumbline.operators import formats, profile
 from plumbline.sources.tables import order_feed, order_lines, shop_orders
 
 KEY = "order_id"
@@ -31,6 +31,13 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def value_formats(spark: SparkSession, root: str) -> DataFrame:
+    """Formats that the values of each text column of the three tables have."""
+    tables = {"shop_orders": shop_orders, "order_lines": order_lines, "order_feed": order_feed}
+    parts = [formats.value_formats(read(spark, root), name) for name, read in tables.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def approx_distinct_order_ids(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct order ids in the order and line tables."""
     o = profile.approx_distinct(shop_orders(spark, root), KEY, DISTINCT_RSD)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from plumbline.plans import feed, orders
+from plumbline.plans import feed, orders, profiling
 from plumbline.plans import orders_sql as S
 
 from helpers import assert_same_bag, duck
@@ -56,6 +56,8 @@ CASES = [
     (orders.hot_key_profile, S.HOT_KEY_PROFILE_SQL),
     (orders.completeness_by_month, S.COMPLETENESS_BY_MONTH_SQL),
     (feed.timestamp_calendar_validity, S.FEED_TIMESTAMP_CALENDAR_SQL),
+    (orders.quality_alerts, S.QUALITY_ALERTS_SQL),
+    (profiling.value_formats, S.VALUE_FORMATS_SQL),
 ]
 
 
