@@ -67,7 +67,10 @@ def _passages(parts: Column) -> Column:
         )
 
     whole = F.array(F.struct(F.lit(0).alias("at"), (F.size(parts) - 1).alias("n")))
-    return F.array_distinct(F.filter(F.concat(between(r"\n"), between(r"\n\s*\n"), whole), lambda p: p["n"] > 0))
+    found = F.filter(F.concat(between(r"\n"), between(r"\n\s*\n"), whole), lambda p: p["n"] > 0)
+    # As single numbers, since Spark compares every struct with every other to find equal ones.
+    numbers = F.array_distinct(F.transform(found, lambda p: F.shiftleft(p["at"].cast("long"), 32) + p["n"]))
+    return F.transform(numbers, lambda x: F.struct(F.shiftright(x, 32).cast("int").alias("at"), x.bitwiseAND(0xFFFFFFFF).cast("int").alias("n")))
 
 
 def license_notices(
@@ -78,8 +81,8 @@ def license_notices(
     Each template is compared with the lines of a text, its paragraphs, the
     text as a whole, and every run of as many words as the template has, across
     all breaks. A passage reaches from the first to the last word pair in common.
-    Of passages that cover each other by more than half, the one with most pairs
-    in common counts, then the most similar, then the last by name. Equal
+    Of passages that cover each other by more than a third, the one with most pairs
+    in common, weighted by similarity, counts, then the last by name. Equal
     passages count once. NULL and empty texts have an empty array.
     """
     sets = [(name, template_pairs(text), len(re.findall(r"[^\W_]+", text)) - 1) for name, text in templates]
@@ -108,35 +111,42 @@ def license_notices(
             full = F.filter(places, lambda at, i: F.get(places, i + t["least"] - 1) < at + t["run"])
             return F.transform(full, lambda at: F.struct(F.greatest(F.least(at, F.size(pairs) - t["run"]), F.lit(0)).alias("at"), t["run"].alias("n")))
 
-        def match(p: Column, places: Column) -> Column:
-            inside = F.filter(places, lambda at: (at >= p["at"]) & (at < p["at"] + p["n"]))
+        def match(p: Column) -> Column:
+            inside = F.slice(pairs, p["at"] + 1, p["n"])
             return _let(
-                F.struct(F.array_distinct(F.slice(pairs, p["at"] + 1, p["n"])).alias("pairs"), inside.alias("inside")),
-                lambda x: _let(
-                    F.size(F.array_intersect(t["pairs"], x["pairs"])),
-                    lambda shared: F.struct(
-                        shared.alias("shared"),
-                        (2 * shared / (F.size(t["pairs"]) + F.size(x["pairs"]))).alias("dice"),
-                        t["license"].alias("license"),
-                        (-F.array_min(x["inside"])).alias("before"),
-                        (F.array_max(x["inside"]) + 2).alias("end"),
-                    ),
+                F.array_distinct(inside),
+                lambda found: _let(
+                    F.size(F.array_intersect(t["pairs"], found)),
+                    lambda shared: F.struct(shared.alias("shared"), (2 * shared / (F.size(t["pairs"]) + F.size(found))).alias("dice"), p.alias("p")),
+                ),
+            )
+
+        def bounded(m: Column) -> Column:
+            """A match from its first to its last pair in common."""
+            inside = F.slice(pairs, m["p"]["at"] + 1, m["p"]["n"])
+            places = F.array_compact(F.transform(inside, lambda pair, i: F.when(F.array_contains(t["pairs"], pair), m["p"]["at"] + i)))
+            return _let(
+                places,
+                lambda at: F.struct(
+                    (m["shared"] * m["dice"]).alias("weight"), m["dice"].alias("dice"), t["license"].alias("license"),
+                    (-F.element_at(at, 1)).alias("before"), (F.element_at(at, -1) + 2).alias("end"),
                 ),
             )
 
         def similar(places: Column) -> Column:
             long_enough = F.filter(passages, lambda p: p["n"] >= t["least"])
-            tried = F.array_distinct(F.concat(long_enough, runs(places)))
-            return F.filter(F.transform(tried, lambda p: match(p, places)), lambda m: m["dice"] >= least_dice)
+            matches = F.transform(F.concat(long_enough, runs(places)), match)
+            return F.transform(F.filter(matches, lambda m: m["dice"] >= least_dice), bounded)
 
         return _let(F.transform(F.filter(hits, lambda h: F.array_contains(t["pairs"], h["pair"])), lambda h: h["at"]), similar)
 
     def same(a: Column, b: Column) -> Column:
         common = F.least(a["end"], b["end"]) + F.least(a["before"], b["before"])
-        return 2 * common > F.least(a["end"] + a["before"], b["end"] + b["before"])
+        # A run from the middle of one copy to the middle of the next shares nearly half with each.
+        return 3 * common > F.least(a["end"] + a["before"], b["end"] + b["before"])
 
     def separate(found: Column) -> Column:
-        ranked = F.sort_array(F.array_distinct(found), asc=False)
+        ranked = F.sort_array(found, asc=False)
         return F.aggregate(
             ranked, F.slice(ranked, 1, 0), lambda kept, m: F.when(F.exists(kept, lambda k: same(k, m)), kept).otherwise(F.array_append(kept, m))
         )

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from plumbline.llm.license_scan import license_notices, marker_words, template_pairs
-from plumbline.llm.license_templates import APACHE_NOTICE, GPL_NOTICE, MIT_GRANT, TEMPLATES
+from plumbline.llm.license_templates import (
+    AGPL_3_OPENING, APACHE_NOTICE, APACHE_OPENING, BSD_CONDITIONS, BSD_DISCLAIMER, BSD_THIRD_CLAUSE,
+    GPL_2_OPENING, GPL_3_OPENING, GPL_NOTICE, LGPL_3_OPENING, MIT_GRANT, MPL_OPENING, TEMPLATES,
+)
 
 
 def best(passage: str) -> tuple[float, str]:
@@ -57,6 +60,25 @@ def test_notices_across_and_within_lines(spark):
     }
 
 
+def test_collections_of_licenses(spark):
+    bsd2, bsd3 = f"{BSD_CONDITIONS}\n\n{BSD_DISCLAIMER}", f"{BSD_CONDITIONS}\n{BSD_THIRD_CLAUSE}\n\n{BSD_DISCLAIMER}"
+    openings = {
+        "AGPL-3.0": AGPL_3_OPENING, "Apache-2.0": APACHE_OPENING, "GPL-2.0": GPL_2_OPENING,
+        "GPL-3.0": GPL_3_OPENING, "LGPL-3.0": LGPL_3_OPENING, "MPL-2.0": MPL_OPENING,
+    }
+    body = "\n\nthe terms of the license follow here and go on for many words " * 9
+    texts = [
+        "".join(f"Package {i}, copyright {1990 + i}\n\n{MIT_GRANT}\n\n" for i in range(9)),
+        f"first\n\n{bsd2}\n\nsecond\n\n{bsd3}\n\nthird\n\n{MIT_GRANT}",
+        *[opening + body for opening in openings.values()],
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [[(m["license"], m["passage"]) for m in r["licenses"]] for r in license_notices(docs).orderBy("doc_id").collect()]
+    assert got[0] == [("MIT", MIT_GRANT)]
+    assert sorted(got[1]) == [("BSD-2-Clause", bsd2), ("BSD-3-Clause", bsd3), ("MIT", MIT_GRANT)]
+    assert got[2:] == [[(name, opening)] for name, opening in openings.items()]
+
+
 def test_every_match_has_a_marker():
     sets = [template_pairs(text) for _, text in TEMPLATES]
     markers = set(marker_words(sets, 0.8))
