@@ -3,55 +3,121 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+# Rows read to tell frequent values and the order of the fields. Both decide where rows are counted, not what is counted.
+LOOK_ROWS = 100_000
+# A value on a larger share of these rows is frequent, or one that would fill a group alone; never one on so few rows.
+FREQUENT_SHARE, FREQUENT_ROWS = 0.005, 10
+# Values of all fields that are counted together in memory, about.
+GROUP_VALUES = 200_000
 
-def _fields_in_one_row(texts: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``row, single``: a bit for each field whose value no other row has, for rows with such a field."""
-    cells = F.array(*[F.struct(F.lit(i).alias("field"), F.xxhash64(f).alias("value")) for i, f in enumerate(fields)])
-    # Values with equal hashes pass as repeated ones, which costs work but no result.
-    once = (
-        texts.select("row", F.inline(cells))
-        .groupBy("field", "value")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row"))
-        .where("n = 1")
-    )
-    return once.groupBy("row").agg(F.bit_or(F.expr("shiftleft(1L, field)")).alias("single"))
+# Between the values of a row that are sent as one text.
+SEPARATOR, ESCAPE = "\x1f", "\x1e"
+
+FOUND = "field int, other int, value string, top long, rows long, values long, largest long, spared long"
+
+
+def _as_text(df: DataFrame, field: str) -> Column:
+    """Different text for different values, without separators."""
+    c = F.col(field).cast("string")
+    if isinstance(df.schema[field].dataType, T.StringType):
+        for old, new in ((ESCAPE, f"{ESCAPE}0"), (SEPARATOR, f"{ESCAPE}1")):
+            c = F.replace(c, F.lit(old), F.lit(new))
+    return c.alias(field)
 
 
-def _repeated_together(texts: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``determinant, dependent, spared``: rows beyond the first with a determinant value's most frequent dependent value.
+def _frequent_values(texts: DataFrame, total: int) -> dict[str, tuple[int, list[str]]]:
+    """Distinct values and frequent values of each field among up to about ``LOOK_ROWS`` rows."""
+    some = texts.sample(min(1.0, LOOK_ROWS / total), seed=1) if total > LOOK_ROWS else texts
+    cells = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in texts.columns])
+    least = max(FREQUENT_ROWS, min(total, LOOK_ROWS) * min(FREQUENT_SHARE, GROUP_VALUES / max(total, 1)))
+    counted = some.select(F.inline(cells)).where("value IS NOT NULL").groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counted.groupBy("field").agg(F.count(F.lit(1)), F.collect_list(F.when(F.col("n") > least, F.col("value"))))
+    return {field: (distinct, frequent) for field, distinct, frequent in found.collect()}
 
-    Two values stand together more than once only if each of them does, so a
-    row counts only for pairs of fields whose values other rows have, too.
+
+def _count_group(rows: pa.Table, n_fields: int) -> pa.Table:
+    """Counts over all rows of some values; ``FOUND`` has the columns.
+
+    For each pair of fields a row without a value sums up the first field's
+    values; a row with a value of the second field has the most rows that it
+    shares with one value of the first.
     """
-    pairs = list(combinations(range(len(fields)), 2))
-    marked = texts.join(_fields_in_one_row(texts, fields), "row", "left")
-    single = F.coalesce("single", F.lit(0))
-    shared = marked.select(*[F.when(single.bitwiseAND(1 << i) == 0, F.col(f)).alias(f) for i, f in enumerate(fields)])
-
-    def cell(i: int, j: int) -> Column:
-        a, b = F.col(fields[i]), F.col(fields[j])
-        both = F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), a.alias("a"), b.alias("b"))
-        return F.when(a.isNotNull() & b.isNotNull(), both)
-
-    joint = (
-        shared.select(F.inline(F.array_compact(F.array(*[cell(i, j) for i, j in pairs]))))
-        .groupBy("i", "j", "a", "b")
+    fields = rows["field"].to_numpy()
+    sums, shared = [], []
+    for i in np.unique(fields).tolist():
+        some = rows.filter(pa.array(fields == i))
+        value = some["value"].combine_chunks().dictionary_encode().indices.to_numpy()
+        known, repeated = some["known"].to_numpy(), np.bincount(value)[value] > 1
+        n_values, n_later = int(value.max()) + 1, n_fields - 1 - i
+        later = pc.split_pattern(some["later"].filter(pa.array(repeated)).combine_chunks(), SEPARATOR).flatten()
+        for j in range(n_fields):
+            both = known >> j & 1 == 1
+            if j == i or not both.any():
+                continue
+            n, most = np.bincount(value[both]), np.ones(n_values, np.int64)
+            if j > i and (met := both[repeated]).any():
+                match = later.take(pa.array(np.flatnonzero(met) * n_later + j - i - 1)).dictionary_encode()
+                width = len(match.dictionary)
+                pairs, times = np.unique(value[repeated][met].astype(np.int64) * width + match.indices.to_numpy(), return_counts=True)
+                pairs, times = pairs[times > 1], times[times > 1]
+                top = np.zeros(width, np.int64)
+                np.maximum.at(most, pairs // width, times)
+                np.maximum.at(top, pairs % width, times)
+                if len(at := np.flatnonzero(top)):
+                    shared.append((j, i, match.dictionary.take(pa.array(at)), top[at]))
+            sums.append((i, j, None, None, int(n.sum()), int((n > 0).sum()), int(n.max()), int((most - 1).sum())))
+    names = [c.split()[0] for c in FOUND.split(", ")]
+    types = [pa.int32(), pa.int32(), pa.string(), *[pa.int64()] * 5]
+    schema = pa.schema(list(zip(names, types, strict=True)))
+    tables = [pa.table([pa.array(c, t) for c, t in zip(zip(*sums, strict=True), types, strict=True)], schema=schema)] if sums else [schema.empty_table()]
+    for j, i, value, top in shared:
+        n = len(top)
+        tables.append(pa.table([pa.array(np.full(n, j, np.int32)), pa.array(np.full(n, i, np.int32)), value, pa.array(top), *[pa.nulls(n, pa.int64())] * 4], schema=schema))
+    return pa.concat_tables(tables)
+
+
+def _count_frequent(cells: DataFrame, n_fields: int) -> DataFrame:
+    """The same counts for frequent values, whose pairs are combined before each shuffle."""
+    others = [
+        F.when(
+            (F.col("field") != j) & (F.col("known").bitwiseAND(1 << j) != 0),
+            F.struct(F.lit(j).alias("other"), F.when(F.col("field") < j, F.get("later", F.lit(j - 1) - F.col("field"))).alias("match")),
+        )
+        for j in range(n_fields)
+    ]
+    pairs = (
+        cells.withColumn("later", F.split("later", SEPARATOR)).select("field", "value", F.inline(F.array_compact(F.array(*others))))
+        .groupBy("field", "value", "other", "match")
         .agg(F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
     )
+    # Each pair counts for its first value and, if it is repeated, for its second one.
     ways = F.array(
-        *[
-            F.struct(F.col(i).alias("determinant"), F.col(j).alias("dependent"), F.col(a).alias("value"))
-            for i, j, a in (("i", "j", "a"), ("j", "i", "b"))
-        ]
+        F.struct("field", "other", "value", F.lit(True).alias("whole"), F.when(F.col("match").isNotNull(), F.col("n")).alias("top")),
+        F.struct(F.col("other").alias("field"), F.col("field").alias("other"), F.col("match").alias("value"), F.lit(False).alias("whole"), F.col("n").alias("top")),
+    )
+    each = (
+        pairs.select("n", F.inline(ways))
+        .where("whole OR value IS NOT NULL AND n > 1")
+        .groupBy("field", "other", "value", "whole")
+        .agg(F.sum("n").alias("n"), F.max("top").alias("top"))
+    )
+
+    def whole(c: Column) -> Column:
+        return F.when(F.col("whole"), c)
+
+    return each.select(
+        "field", "other", F.when(~F.col("whole"), F.col("value")).alias("value"), F.when(~F.col("whole"), F.col("top")).alias("top"),
+        whole(F.col("n")).alias("rows"), whole(F.lit(1)).cast("long").alias("values"), whole(F.col("n")).alias("largest"),
+        whole(F.coalesce("top", F.lit(1)) - 1).alias("spared"),
     )
-    tops = joint.select("n", F.inline(ways)).groupBy("determinant", "dependent", "value").agg(F.max("n").alias("top"))
-    return tops.groupBy("determinant", "dependent").agg(F.sum(F.col("top") - 1).alias("spared"))
 
 
 def discover_dependencies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -62,39 +128,52 @@ def discover_dependencies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     the fewest rows to remove so that every determinant value has one dependent
     value; the baseline is the same for a determinant that never changes.
 
-    All but the violations follow from counts per field and value. Pairs of
-    values are counted only where both values stand in several rows, so fields
-    that are nearly unique cost no more than a row each. Every count is combined
-    before its shuffle, so a value on most rows costs no more than a rare one.
-    Up to 62 fields.
+    A row goes once to each of its values, together with its values of the
+    fields that have fewer distinct ones, and all pairs are counted there. So
+    a row is sent once per field and not once per pair of fields. Values on
+    many rows would fill single tasks; their pairs are few, and are combined
+    before their shuffle. Up to 62 fields.
     """
-    spark, every = df.sparkSession, range(len(fields))
-    texts = df.select(*[F.col(f).cast("string").alias(f) for f in fields])
-    # Two checksums keep different rows apart; equal rows have no value of their own. A checksum skips NULLs, hence their places.
-    gaps = F.array(*[F.col(f).isNull() for f in fields])
-    texts = texts.withColumn("row", F.struct(F.xxhash64(gaps, *fields).alias("x"), F.xxhash64(*reversed(fields), gaps).alias("y")))
-    cells = F.array(*[F.struct(F.lit(i).alias("field"), F.col(f).alias("value")) for i, f in enumerate(fields)])
-    values = (
-        texts.select(*[F.col(f).isNotNull().alias(f"set_{i}") for i, f in enumerate(fields)], F.inline(cells))
-        .where("value IS NOT NULL")
-        .groupBy("field", "value")
-        .agg(*[F.count_if(f"set_{i}").alias(f"n_{i}") for i in every])
+    spark, n_fields = df.sparkSession, len(fields)
+    texts = df.select(*[_as_text(df, f) for f in fields])
+    total = df.count()
+    seen = _frequent_values(texts, total)
+    order = sorted(fields, key=lambda f: -seen.get(f, (0, []))[0])
+    known = sum((F.when(F.col(f).isNotNull(), F.lit(1 << i)).otherwise(0).cast("long") for i, f in enumerate(order)), F.lit(0).cast("long"))
+    cells = F.array(*[
+        F.struct(
+            F.lit(i).alias("field"), F.col(f).alias("value"), F.col(f).isin(seen.get(f, (0, []))[1]).alias("frequent"),
+            F.substring_index("row", SEPARATOR, i + 1 - n_fields).alias("later"),
+        )
+        for i, f in enumerate(order)
+    ])
+    row = F.concat_ws(SEPARATOR, *[F.coalesce(f, F.lit("")) for f in order])
+    cells = texts.withColumns({"known": known, "row": row}).select("known", F.inline(cells)).where("value IS NOT NULL")
+    groups = 1 + total * n_fields // GROUP_VALUES
+    rare = (
+        cells.where(~F.col("frequent"))
+        .select("field", "value", "known", "later")
+        .groupBy(F.pmod(F.xxhash64("field", "value"), F.lit(groups)).alias("group"))
+        .applyInArrow(lambda rows: _count_group(rows, n_fields), FOUND)
+    )
+    found = (
+        rare.unionByName(_count_frequent(cells.where("frequent"), n_fields))
+        .groupBy("field", "other", "value")
+        .agg(F.max("top").alias("top"), *[F.sum(c).alias(c) for c in ("rows", "values", "spared")], F.max("largest").alias("largest"))
     )
-    measures = {"rows": F.sum, "values": lambda n: F.count_if(n > 0), "largest": F.max}
-    found = values.groupBy("field").agg(
-        *[F.array(*[measure(F.col(f"n_{i}")) for i in every]).alias(name) for name, measure in measures.items()]
+    zero = F.lit(0).cast("long")
+    both_ways = F.array(
+        F.struct(F.col("field").alias("i"), F.col("other").alias("j"), "rows", "values", F.coalesce("spared", F.col("top") - 1).alias("spared"), zero.alias("largest")),
+        F.struct(F.col("other").alias("i"), F.col("field").alias("j"), zero.alias("rows"), zero.alias("values"), zero.alias("spared"), "largest"),
     )
-    names = F.array(*[F.lit(f) for f in fields])
-    ways = spark.range(len(fields)).select(F.col("id").cast("int").alias("i"), F.explode(F.sequence(F.lit(0), F.lit(len(fields) - 1))).alias("j"))
+    every = spark.range(n_fields).select(F.col("id").cast("int").alias("i"), F.explode(F.sequence(F.lit(0), F.lit(n_fields - 1))).alias("j")).where("i <> j")
     counts = (
-        ways.where("i <> j")
-        .join(found.select(F.col("field").alias("i"), "rows", "values"), "i", "left")
-        .join(found.select(F.col("field").alias("j"), "largest"), "j", "left")
-        .join(_repeated_together(texts, fields).withColumnsRenamed({"determinant": "i", "dependent": "j"}), ["i", "j"], "left")
-        .select("i", "j", *[F.coalesce(c, F.lit(0)).alias(n) for n, c in {
-            "rows": F.get("rows", F.col("j")), "values": F.get("values", F.col("j")), "largest": F.get("largest", F.col("i")), "spared": F.col("spared"),
-        }.items()])
+        found.select(F.inline(both_ways))
+        .unionByName(every.select("i", "j", *[zero.alias(c) for c in ("rows", "values", "spared", "largest")]))
+        .groupBy("i", "j")
+        .agg(*[F.sum(c).alias(c) for c in ("rows", "values", "spared")], F.max("largest").alias("largest"))
     )
+    names = F.array(*[F.lit(f) for f in order])
     return counts.select(
         F.get(names, F.col("i")).alias("determinant"),
         F.get(names, F.col("j")).alias("dependent"),

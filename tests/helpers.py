@@ -42,3 +42,20 @@ def assert_same_bag(spark_rows, duck_rows, label: str = "") -> None:
         only_a = list((a - b).items())[:5]
         only_b = list((b - a).items())[:5]
         raise AssertionError(f"{label}: spark-only {only_a} duck-only {only_b} (sizes {sum(a.values())} vs {sum(b.values())})")
+
+
+def plan_metrics(df, name: str) -> list[int]:
+    """The metric's value at each step of the plan that ran, after collecting the rows."""
+    df.collect()
+    found, todo = [], [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        if node.metrics().contains(name):
+            found.append(node.metrics().apply(name).value())
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return found

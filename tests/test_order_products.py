@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from plumbline import session
 from plumbline.operators import numbering
@@ -16,6 +17,7 @@ from plumbline.plans import feed, jobs, orders, trust
 from plumbline.sources.tables import ORDER_FIELD_NAMES, ORDER_LINES, SHOP_ORDERS, order_lines, shop_orders
 
 from builders import T0, feed_row, line, order, write_tables
+from helpers import plan_metrics
 
 H = dt.timedelta(hours=1)
 
@@ -79,6 +81,21 @@ def test_dependencies(spark, odd, scratch):
     assert len(empty) == 240 and all(tuple(r)[2:] == (0, 0, 0, 0) for r in empty)
 
 
+def test_dependencies_with_frequent_values_and_separators(spark):
+    draw = random.Random(7)
+    # Made-up texts with the characters that part values inside the operator.
+    odd_texts = ["\x1f", "\x1e", "\x1e0", "\x1e1", "\x1f\x1f", "", " ", None]
+    rows = [{"a": draw.choice(odd_texts), "b": draw.choice("xxxxxxy"), "c": str(draw.randrange(60)), "d": draw.choice([*odd_texts, *"0123456789" * 3])} for _ in range(400)]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], "a string, b string, c string, d string")
+    assert {tuple(r) for r in discover_dependencies(df, list("abcd")).collect()} == dependency_counts(rows, "abcd")
+
+
+def test_dependencies_send_rows_once_per_field(spark):
+    fields, n = [f"f{i}" for i in range(16)], 5000
+    df = spark.range(n).select(*[(F.xxhash64("id", F.lit(f)) % 500).alias(f) for f in fields])
+    assert sum(plan_metrics(discover_dependencies(df, fields), "shuffleBytesWritten")) < 1500 * n
+
+
 def test_line_numbers(spark, odd, scratch, monkeypatch):
     monkeypatch.setattr(numbering, "CHUNK_ROWS", 3)
     made = [line(order_id=None, quantity=i % 50) for i in range(500)] + [line(order_id="a", quantity=q) for q in (2, None, 1)]
