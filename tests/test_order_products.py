@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plumbline import session
 from plumbline.operators import numbering
 from plumbline.operators.dependencies import discover_dependencies
+from plumbline.operators.formats import value_formats
 from plumbline.plans import feed, jobs, orders, trust
 from plumbline.sources.tables import ORDER_FIELD_NAMES, ORDER_LINES, SHOP_ORDERS, order_lines, shop_orders
 
@@ -165,3 +166,11 @@ def test_orders_are_trusted_or_under_review(spark, odd):
     review = [r["order_id"] for r in spark.read.parquet(session.job_dir(spark, "orders_under_review", odd)).collect()]
     keys = {r["order_id"] for r in shop_orders(spark, odd).collect()} - {None}
     assert sorted(trusted + review) == sorted(keys)
+
+
+def test_formats_need_no_more_memory_for_more_rows(spark):
+    def most(n):
+        long_texts = spark.range(0, n, 1, 1).select(F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), 400)).alias("c"))
+        return max(plan_metrics(value_formats(long_texts, "t"), "peakMemory"))
+
+    assert most(400_000) <= most(50_000)
