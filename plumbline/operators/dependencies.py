@@ -80,7 +80,8 @@ def _count_group(rows: pa.Table, n_fields: int) -> pa.Table:
     tables = [pa.table([pa.array(c, t) for c, t in zip(zip(*sums, strict=True), types, strict=True)], schema=schema)] if sums else [schema.empty_table()]
     for j, i, value, top in shared:
         n = len(top)
-        tables.append(pa.table([pa.array(np.full(n, j, np.int32)), pa.array(np.full(n, i, np.int32)), value, pa.array(top), *[pa.nulls(n, pa.int64())] * 4], schema=schema))
+        pair = [pa.array(np.full(n, k, np.int32)) for k in (j, i)]
+        tables.append(pa.table([*pair, value, pa.array(top), *[pa.nulls(n, pa.int64())] * 4], schema=schema))
     return pa.concat_tables(tables)
 
 
@@ -94,7 +95,8 @@ def _count_frequent(cells: DataFrame, n_fields: int) -> DataFrame:
         for j in range(n_fields)
     ]
     pairs = (
-        cells.withColumn("later", F.split("later", SEPARATOR)).select("field", "value", F.inline(F.array_compact(F.array(*others))))
+        cells.withColumn("later", F.split("later", SEPARATOR))
+        .select("field", "value", F.inline(F.array_compact(F.array(*others))))
         .groupBy("field", "value", "other", "match")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -139,16 +141,17 @@ def discover_dependencies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     total = df.count()
     seen = _frequent_values(texts, total)
     order = sorted(fields, key=lambda f: -seen.get(f, (0, []))[0])
-    known = sum((F.when(F.col(f).isNotNull(), F.lit(1 << i)).otherwise(0).cast("long") for i, f in enumerate(order)), F.lit(0).cast("long"))
+    places = [F.col(f"f{i}") for i in range(n_fields)]
+    known = sum((F.when(c.isNotNull(), F.lit(1 << i)).otherwise(0).cast("long") for i, c in enumerate(places)), F.lit(0).cast("long"))
     cells = F.array(*[
         F.struct(
-            F.lit(i).alias("field"), F.col(f).alias("value"), F.col(f).isin(seen.get(f, (0, []))[1]).alias("frequent"),
+            F.lit(i).alias("field"), places[i].alias("value"), places[i].isin(seen.get(f, (0, []))[1]).alias("frequent"),
             F.substring_index("row", SEPARATOR, i + 1 - n_fields).alias("later"),
         )
         for i, f in enumerate(order)
     ])
-    row = F.concat_ws(SEPARATOR, *[F.coalesce(f, F.lit("")) for f in order])
-    cells = texts.withColumns({"known": known, "row": row}).select("known", F.inline(cells)).where("value IS NOT NULL")
+    row = F.concat_ws(SEPARATOR, *[F.coalesce(c, F.lit("")) for c in places])
+    cells = texts.select(*order).toDF(*[f"f{i}" for i in range(n_fields)]).withColumns({"known": known, "row": row}).select("known", F.inline(cells)).where("value IS NOT NULL")
     groups = 1 + total * n_fields // GROUP_VALUES
     rare = (
         cells.where(~F.col("frequent"))
