@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 LOOK_ROWS = 100_000
 # A value on a larger share of these rows is frequent, or one that would fill a group alone; never one on so few rows.
 FREQUENT_SHARE, FREQUENT_ROWS = 0.005, 10
-# Values of all fields that are counted together in memory, about.
-GROUP_VALUES = 200_000
+# Rows with values of one field that are counted together in memory, about.
+GROUP_ROWS = 100_000
 
 # Between the values of a row that are sent as one text.
 SEPARATOR, ESCAPE = "\x1f", "\x1e"
@@ -25,9 +25,13 @@ FOUND = "field int, other int, value string, top long, rows long, values long, l
 
 
 def _as_text(df: DataFrame, field: str) -> Column:
-    """Different text for different values, without separators."""
-    c = F.col(field).cast("string")
-    if isinstance(df.schema[field].dataType, T.StringType):
+    """Different text for different values, short and without separators."""
+    kind, c = df.schema[field].dataType, F.col(field).cast("string")
+    if isinstance(kind, T.TimestampNTZType):
+        # Seconds since 1970 are half as long as a date and time.
+        seconds = (F.col(field) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("interval second").cast("decimal(20,6)")
+        c = F.rtrim(seconds.cast("string"), F.lit("0"))
+    if isinstance(kind, T.StringType):
         for old, new in ((ESCAPE, f"{ESCAPE}0"), (SEPARATOR, f"{ESCAPE}1")):
             c = F.replace(c, F.lit(old), F.lit(new))
     return c.alias(field)
@@ -37,43 +41,40 @@ def _frequent_values(texts: DataFrame, total: int) -> dict[str, tuple[int, list[
     """Distinct values and frequent values of each field among up to about ``LOOK_ROWS`` rows."""
     some = texts.sample(min(1.0, LOOK_ROWS / total), seed=1) if total > LOOK_ROWS else texts
     cells = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in texts.columns])
-    least = max(FREQUENT_ROWS, min(total, LOOK_ROWS) * min(FREQUENT_SHARE, GROUP_VALUES / max(total, 1)))
+    least = max(FREQUENT_ROWS, min(total, LOOK_ROWS) * min(FREQUENT_SHARE, GROUP_ROWS / max(total, 1)))
     counted = some.select(F.inline(cells)).where("value IS NOT NULL").groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
     found = counted.groupBy("field").agg(F.count(F.lit(1)), F.collect_list(F.when(F.col("n") > least, F.col("value"))))
     return {field: (distinct, frequent) for field, distinct, frequent in found.collect()}
 
 
-def _count_group(rows: pa.Table, n_fields: int) -> pa.Table:
-    """Counts over all rows of some values; ``FOUND`` has the columns.
+def _count_group(i: int, rows: pa.Table, n_fields: int) -> pa.Table:
+    """Counts over all rows of some values of field ``i``; ``FOUND`` has the columns.
 
-    For each pair of fields a row without a value sums up the first field's
-    values; a row with a value of the second field has the most rows that it
-    shares with one value of the first.
+    For each other field a row without a value sums up the values of field
+    ``i``; a row with a value of the other field has the most rows that it
+    shares with one value of field ``i``.
     """
-    fields = rows["field"].to_numpy()
     sums, shared = [], []
-    for i in np.unique(fields).tolist():
-        some = rows.filter(pa.array(fields == i))
-        value = some["value"].combine_chunks().dictionary_encode().indices.to_numpy()
-        known, repeated = some["known"].to_numpy(), np.bincount(value)[value] > 1
-        n_values, n_later = int(value.max()) + 1, n_fields - 1 - i
-        later = pc.split_pattern(some["later"].filter(pa.array(repeated)).combine_chunks(), SEPARATOR).flatten()
-        for j in range(n_fields):
-            both = known >> j & 1 == 1
-            if j == i or not both.any():
-                continue
-            n, most = np.bincount(value[both]), np.ones(n_values, np.int64)
-            if j > i and (met := both[repeated]).any():
-                match = later.take(pa.array(np.flatnonzero(met) * n_later + j - i - 1)).dictionary_encode()
-                width = len(match.dictionary)
-                pairs, times = np.unique(value[repeated][met].astype(np.int64) * width + match.indices.to_numpy(), return_counts=True)
-                pairs, times = pairs[times > 1], times[times > 1]
-                top = np.zeros(width, np.int64)
-                np.maximum.at(most, pairs // width, times)
-                np.maximum.at(top, pairs % width, times)
-                if len(at := np.flatnonzero(top)):
-                    shared.append((j, i, match.dictionary.take(pa.array(at)), top[at]))
-            sums.append((i, j, None, None, int(n.sum()), int((n > 0).sum()), int(n.max()), int((most - 1).sum())))
+    value = pc.list_element(pc.split_pattern(rows["row"], SEPARATOR, max_splits=1), 0).combine_chunks().dictionary_encode().indices.to_numpy()
+    known, repeated = rows["known"].to_numpy(), np.bincount(value)[value] > 1
+    n_values = int(value.max()) + 1
+    cells = pc.split_pattern(rows["row"].filter(pa.array(repeated)).combine_chunks(), SEPARATOR).flatten()
+    for j in range(n_fields):
+        both = known >> j & 1 == 1
+        if j == i or not both.any():
+            continue
+        n, most = np.bincount(value[both]), np.ones(n_values, np.int64)
+        if j > i and (met := both[repeated]).any():
+            match = cells.take(pa.array(np.flatnonzero(met) * (n_fields - i) + j - i)).dictionary_encode()
+            width = len(match.dictionary)
+            pairs, times = np.unique(value[repeated][met].astype(np.int64) * width + match.indices.to_numpy(), return_counts=True)
+            pairs, times = pairs[times > 1], times[times > 1]
+            top = np.zeros(width, np.int64)
+            np.maximum.at(most, pairs // width, times)
+            np.maximum.at(top, pairs % width, times)
+            if len(at := np.flatnonzero(top)):
+                shared.append((j, i, match.dictionary.take(pa.array(at)), top[at]))
+        sums.append((i, j, None, None, int(n.sum()), int((n > 0).sum()), int(n.max()), int((most - 1).sum())))
     names = [c.split()[0] for c in FOUND.split(", ")]
     types = [pa.int32(), pa.int32(), pa.string(), *[pa.int64()] * 5]
     schema = pa.schema(list(zip(names, types, strict=True)))
@@ -90,12 +91,12 @@ def _count_frequent(cells: DataFrame, n_fields: int) -> DataFrame:
     others = [
         F.when(
             (F.col("field") != j) & (F.col("known").bitwiseAND(1 << j) != 0),
-            F.struct(F.lit(j).alias("other"), F.when(F.col("field") < j, F.get("later", F.lit(j - 1) - F.col("field"))).alias("match")),
+            F.struct(F.lit(j).alias("other"), F.when(F.col("field") < j, F.get("row", F.lit(j) - F.col("field"))).alias("match")),
         )
         for j in range(n_fields)
     ]
     pairs = (
-        cells.withColumn("later", F.split("later", SEPARATOR))
+        cells.withColumn("row", F.split("row", SEPARATOR))
         .select("field", "value", F.inline(F.array_compact(F.array(*others))))
         .groupBy("field", "value", "other", "match")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -146,18 +147,19 @@ def discover_dependencies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     cells = F.array(*[
         F.struct(
             F.lit(i).alias("field"), places[i].alias("value"), places[i].isin(seen.get(f, (0, []))[1]).alias("frequent"),
-            F.substring_index("row", SEPARATOR, i + 1 - n_fields).alias("later"),
+            F.substring_index("row", SEPARATOR, i - n_fields).alias("row"),
         )
         for i, f in enumerate(order)
     ])
     row = F.concat_ws(SEPARATOR, *[F.coalesce(c, F.lit("")) for c in places])
     cells = texts.select(*order).toDF(*[f"f{i}" for i in range(n_fields)]).withColumns({"known": known, "row": row}).select("known", F.inline(cells)).where("value IS NOT NULL")
-    groups = 1 + total * n_fields // GROUP_VALUES
+    # Each group has values of one field, so rows are sent without the field's number and without the value itself.
+    part = F.pmod(F.xxhash64("value"), F.lit(1 + total // GROUP_ROWS))
     rare = (
         cells.where(~F.col("frequent"))
-        .select("field", "value", "known", "later")
-        .groupBy(F.pmod(F.xxhash64("field", "value"), F.lit(groups)).alias("group"))
-        .applyInArrow(lambda rows: _count_group(rows, n_fields), FOUND)
+        .select("known", "row", (part * n_fields + F.col("field")).alias("group"))
+        .groupBy("group")
+        .applyInArrow(lambda key, rows: _count_group(key[0].as_py() % n_fields, rows, n_fields), FOUND)
     )
     found = (
         rare.unionByName(_count_frequent(cells.where("frequent"), n_fields))

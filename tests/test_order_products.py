@@ -97,6 +97,28 @@ def test_dependencies_send_rows_once_per_field(spark):
     assert sum(plan_metrics(discover_dependencies(df, fields), "shuffleBytesWritten")) < 1500 * n
 
 
+def test_dependencies_send_times_in_short(spark):
+    fields, n = [f"f{i}" for i in range(4)], 5000
+    since = [F.make_dt_interval(secs=F.pmod(F.xxhash64(F.lit(f), "id"), F.lit(10**8))) for f in fields]
+    df = spark.range(n).select(*[(F.lit("2022-01-01").cast("timestamp_ntz") + s).alias(f) for f, s in zip(fields, since, strict=True)])
+    assert sum(plan_metrics(discover_dependencies(df, fields), "shuffleBytesWritten")) < 90 * n
+
+
+def test_dependencies_keep_close_times_apart(spark):
+    draw = random.Random(9)
+    # The hour that clocks skip in New York, times before 1970, and parts of a second.
+    starts = [dt.datetime(2022, 3, 13, 2, 30), dt.datetime(2022, 3, 13, 3, 30), dt.datetime(1969, 12, 31, 23, 59, 59), dt.datetime(1, 1, 1), dt.datetime(9999, 12, 31)]
+    times = [None] + [t + dt.timedelta(microseconds=m) for t in starts for m in (0, 1, 10, 100_000)]
+    rows = [{"a": draw.choice(times), "b": draw.choice(times), "c": draw.choice("xyz")} for _ in range(300)]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], "a timestamp_ntz, b timestamp_ntz, c string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert {tuple(r) for r in discover_dependencies(df, list("abc")).collect()} == dependency_counts(rows, "abc")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_line_numbers(spark, odd, scratch, monkeypatch):
     monkeypatch.setattr(numbering, "CHUNK_ROWS", 3)
     made = [line(order_id=None, quantity=i % 50) for i in range(500)] + [line(order_id="a", quantity=q) for q in (2, None, 1)]
