Number the lines of an order after one shuffle

Symptom: line_item_ids shuffled every line four times, more than ten times what it read.
Evidence: over 3.6 million lines (60 MB) it wrote 725 MB of shuffle data and read 903 MB: to combine equal lines, to sort them over all tasks, to number them, and for a join that then turned into a broadcast.
Fix: lines meet by order id and are numbered there. Only lines without an id or with one of the 256 most common ids, which could fill a task, are still sorted over all tasks. The join there broadcasts about one row per sorted part.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 875 -> 376 s, shuffle 7.26 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.41 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 3878 -> 1331 s, shuffle 43.79 -> 12.26 GB, spill 0.00 -> 0.00 GB, read 9.56 -> 8.47 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 924 -> 579 s, shuffle 7.27 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.41 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumbline.operators.skew import common_keys
 from plumbline.sources import store
 
 # Equal rows are written out in chunks of this many.
@@ -19,9 +20,25 @@ def number_rows(df: DataFrame, key: str, order: Sequence[str], name: str, work_p
     ``key`` and ``order`` together must be all columns of ``df``, so that tied
     rows are equal. NULL is a key of its own and sorts first.
 
-    A key may hold most rows: rows are sorted over all tasks, numbered within
-    their part of the sort, and moved on by what earlier parts hold of the same
-    key. That is at most one key per part, the one which the part starts with.
+    The rows of a key meet in one task, which numbers them after a single
+    shuffle. A few of the most common keys, and NULL, may hold most rows; those
+    are numbered over all tasks, for which they are stored at ``work_path``.
+    """
+    columns = [key, *order]
+    # Collected, so that both parts split the rows by the same keys.
+    found = [row[0] for row in common_keys(df, key).collect()]
+    common = F.col(key).isNull() | F.col(key).isin(found)
+    number = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
+    rest = df.where(~common).select(*columns, number.alias(name))
+    return rest.unionByName(_number_common(df.where(common), key, order, name, work_path))
+
+
+def _number_common(df: DataFrame, key: str, order: Sequence[str], name: str, work_path: str) -> DataFrame:
+    """The same for few keys of any size.
+
+    Rows are sorted over all tasks, numbered within their part of the sort, and
+    moved on by what earlier parts hold of the same key. That is at most one key
+    per part, the one which the part starts with, so these moves are broadcast.
     The sorted rows are stored at ``work_path``, so a task that is run again
     finds the same parts.
     """
@@ -42,7 +59,7 @@ def number_rows(df: DataFrame, key: str, order: Sequence[str], name: str, work_p
     same = (placed["__part"] == moved["__part"]) & placed[key].eqNullSafe(moved["__key"])
     last = F.col("__before") + F.col("__copies")
     return (
-        placed.join(moved, same, "left")
+        placed.join(F.broadcast(moved), same, "left")
         .select(*columns, (F.col("__before") + F.coalesce("__moved", F.lit(0))).alias("__before"), "__copies")
         .select(*columns, last.alias("__last"), F.explode(F.sequence(F.col("__before") + 1, last, F.lit(CHUNK_ROWS))).alias("__first"))
         .select(*columns, F.explode(F.sequence("__first", F.least("__last", F.col("__first") + CHUNK_ROWS - 1))).alias(name))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline import session
-from plumbline.operators import numbering
+from plumbline.operators import numbering, skew
 from plumbline.operators.dependencies import discover_dependencies
 from plumbline.operators.formats import value_formats
 from plumbline.plans import feed, jobs, orders, trust
@@ -134,6 +134,22 @@ def test_line_numbers(spark, odd, scratch, monkeypatch):
         assert Counter(got) == Counter(want)
 
 
+def test_line_numbers_with_and_without_common_keys(spark, scratch, monkeypatch):
+    # Only one key counts as common, so "a" is numbered over all tasks and the others each in one.
+    monkeypatch.setattr(skew, "COMMON_KEYS", 1)
+    keys = ["a"] * 40 + ["b"] * 9 + ["B", "", " ", None, None]
+    rows = [(k, i % 4 or None, text) for i, k in enumerate(keys * 2) for text in ("x", "X", None)]
+    df = spark.createDataFrame(rows, "k string, n int, t string")
+    got = Counter(tuple(r) for r in numbering.number_rows(df, "k", ["n", "t"], "no", f"{scratch}/work").collect())
+    seen, want = Counter(), Counter()
+    for k, n, t in sorted(rows, key=lambda r: [(v is not None, v or type(v)()) if v is not None else (False,) for v in r]):
+        seen[k] += 1
+        want[k, n, t, seen[k]] += 1
+    assert got == want
+    # Rows of other keys are neither stored nor shuffled again.
+    assert {r["k"] for r in spark.read.parquet(f"{scratch}/work").collect()} == {"a", None}
+
+
 def test_merge_writes_changes_once(spark, scratch):
     root = write_tables(
         spark, scratch,
