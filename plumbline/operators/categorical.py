@@ -22,14 +22,16 @@ def value_counts(
     alias: str | None = None,
     min_count: int = 1,
     order: str | None = None,
+    rows: str | None = None,
 ) -> DataFrame:
     """Rows per value of ``c`` (optionally normalized), NULL as its own group.
 
+    ``rows`` names a column that says how many rows each row of ``df`` stands for.
     ``order``: ``None``, ``"value_desc"`` (value descending, NULL first) or
     ``"count_desc"``.
     """
     name = alias or c
-    raw = df.groupBy(F.col(c).alias("__v")).agg(F.count(F.lit(1)).alias("count"))
+    raw = df.groupBy(F.col(c).alias("__v")).agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("count"))
     if normalizer is not None:
         raw = raw.groupBy(normalizer(F.col("__v")).alias("__v")).agg(F.sum("count").alias("count"))
     out = raw.select(F.col("__v").alias(name), F.col("count").cast("bigint").alias("count"))

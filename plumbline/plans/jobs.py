@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,33 +121,53 @@ ORDER_COUNT_CHECKS = (
     "order_id_validity",
     "timestamp_validity",
 )
+# Those that give one row from the number of orders per id.
+ORDER_ID_CHECKS = ("duplicate_order_ids", "duplicate_order_rate")
+# Those that need only the number of lines per status.
+STATUS_CHECKS = {
+    "status_domain": orders.status_domain,
+    "status_frequencies": orders.status_frequencies,
+    "normalized_status_frequencies": orders.normalized_status_frequencies,
+    "status_cardinality": orders.status_cardinality,
+}
 
 
-def order_counts(spark: SparkSession, root: str) -> DataFrame:
+def order_counts(spark: SparkSession, root: str, names: Sequence[str] = ORDER_COUNT_CHECKS) -> DataFrame:
     """The order count checks side by side in one row, columns named ``<check>__<column>``.
 
     Each value is a scalar subquery; Spark merges those over one table into a
     single aggregate, so the orders are scanned once.
     """
-    checks = {name: AUDIT_RUN_CHECKS[name](spark, root) for name in ORDER_COUNT_CHECKS}
+    checks = {name: AUDIT_RUN_CHECKS[name](spark, root) for name in names}
     cells = [df.select(c).scalar().alias(f"{name}__{c}") for name, df in checks.items() for c in df.columns]
     return spark.range(1).select(*cells)
 
 
-def _shared_checks(spark: SparkSession, root: str, path: str) -> dict[str, DataFrame]:
+def _shared_checks(spark: SparkSession, root: str, path: str, pool: ThreadPoolExecutor) -> dict[str, DataFrame]:
     """Checks that come from the same counts, which are stored under ``path`` first."""
-    stored = []
-    for name, counts in (("orders", order_counts(spark, root)), ("delivered", orders.delivered_counts(spark, root))):
-        store.overwrite(counts, os.path.join(path, name))
-        stored.append(store.read(spark, os.path.join(path, name)))
-    row, delivered = stored
+    counts = {
+        "orders": order_counts(spark, root),
+        "order_ids": order_counts(spark, root, ORDER_ID_CHECKS),
+        "delivered": orders.delivered_counts(spark, root),
+        "carriers": orders.carrier_frequencies(spark, root),
+        "statuses": orders.status_counts(spark, root),
+    }
+
+    def stored_counts(name: str) -> DataFrame:
+        store.overwrite(counts[name], os.path.join(path, name))
+        return store.read(spark, os.path.join(path, name))
+
+    stored = dict(zip(counts, pool.map(stored_counts, counts)))
     found = {
         check: row.select(*[F.col(c).alias(c.removeprefix(f"{check}__")) for c in row.columns if c.startswith(f"{check}__")])
-        for check in ORDER_COUNT_CHECKS
+        for row, checks in ((stored["orders"], ORDER_COUNT_CHECKS), (stored["order_ids"], ORDER_ID_CHECKS))
+        for check in checks
     }
-    return found | {
-        "completeness_ranking": orders.completeness_ranking(spark, root, delivered),
-        "completeness_wide": orders.completeness_wide(spark, root, delivered),
+    return found | {name: check(spark, root, stored["statuses"]) for name, check in STATUS_CHECKS.items()} | {
+        "carrier_frequencies": stored["carriers"],
+        "carrier_spellings": orders.carrier_spellings(spark, root, counts=stored["carriers"]),
+        "completeness_ranking": orders.completeness_ranking(spark, root, stored["delivered"]),
+        "completeness_wide": orders.completeness_wide(spark, root, stored["delivered"]),
     }
 
 
@@ -167,7 +187,6 @@ def order_audit_run(spark: SparkSession, root: str, run_id: str = "latest", conc
     shop_orders(spark, root)
     order_lines(spark, root)
     base = os.path.join(session.job_dir(spark, "order_audit_run", root), f"run={run_id}")
-    shared = _shared_checks(spark, root, os.path.join(base, "counts"))
 
     def write_check(name: str) -> str:
         path = os.path.join(base, "checks", name)
@@ -175,6 +194,7 @@ def order_audit_run(spark: SparkSession, root: str, run_id: str = "latest", conc
         return path
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_checks)) as pool:
+        shared = _shared_checks(spark, root, os.path.join(base, "counts"), pool)
         paths = dict(zip(AUDIT_RUN_CHECKS, pool.map(write_check, AUDIT_RUN_CHECKS)))
     counts = [
         spark.read.parquet(path)

@@ -307,30 +307,44 @@ def carrier_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return categorical.value_counts(shop_orders(spark, root), "shipment_carrier")
 
 
-def carrier_spellings(spark: SparkSession, root: str, token: str = CARRIER_TOKEN) -> DataFrame:
-    """Raw carrier spellings containing ``token`` after light normalisation."""
+def carrier_spellings(
+    spark: SparkSession, root: str, token: str = CARRIER_TOKEN, counts: DataFrame | None = None
+) -> DataFrame:
+    """Raw carrier spellings containing ``token`` after light normalisation.
+
+    ``counts`` takes stored :func:`carrier_frequencies`.
+    """
     return categorical.values_matching(
-        shop_orders(spark, root), "shipment_carrier", lambda c: light_normalize(c).contains(token)
+        counts or shop_orders(spark, root), "shipment_carrier", lambda c: light_normalize(c).contains(token)
     )
 
 
-def status_domain(spark: SparkSession, root: str) -> DataFrame:
-    return categorical.value_domain(order_lines(spark, root), "item_status")
+def status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Line rows per raw status, from which all status checks can be answered."""
+    return categorical.value_counts(order_lines(spark, root), "item_status")
 
 
-def status_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    return categorical.value_counts(order_lines(spark, root), "item_status", order="value_desc")
+def status_domain(spark: SparkSession, root: str, counts: DataFrame | None = None) -> DataFrame:
+    """Distinct raw statuses; ``counts`` takes stored :func:`status_counts`, here and below."""
+    return categorical.value_domain(counts or order_lines(spark, root), "item_status")
 
 
-def normalized_status_frequencies(spark: SparkSession, root: str) -> DataFrame:
+def status_frequencies(spark: SparkSession, root: str, counts: DataFrame | None = None) -> DataFrame:
+    return categorical.value_counts(
+        counts or order_lines(spark, root), "item_status", order="value_desc", rows="count" if counts else None
+    )
+
+
+def normalized_status_frequencies(spark: SparkSession, root: str, counts: DataFrame | None = None) -> DataFrame:
     """Rows per status with its first '_' replaced by a space, groups above one."""
     return categorical.value_counts(
-        order_lines(spark, root),
+        counts or order_lines(spark, root),
         "item_status",
         normalizer=lambda c: replace_first(c, "_", " "),
         alias="modified_status",
         min_count=2,
         order="count_desc",
+        rows="count" if counts else None,
     )
 
 
@@ -345,8 +359,9 @@ def multi_status_orders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def status_cardinality(spark: SparkSession, root: str) -> DataFrame:
-    return categorical.cardinality_change(order_lines(spark, root), "item_status", lambda c: replace_all(c, "_", " "))
+def status_cardinality(spark: SparkSession, root: str, counts: DataFrame | None = None) -> DataFrame:
+    lines = counts or order_lines(spark, root)
+    return categorical.cardinality_change(lines, "item_status", lambda c: replace_all(c, "_", " "))
 
 
 def dependency_violations(spark: SparkSession, root: str) -> DataFrame:
