@@ -28,12 +28,20 @@ class Rule:
         return F.coalesce(self.violation, F.lit(False))
 
 
-def count_violations(df: DataFrame, rules: Sequence[Rule] | Rule, alias: str | None = None) -> DataFrame:
-    """One row with one BIGINT count per rule, named after the rule (or ``alias``)."""
+def count_violations(
+    df: DataFrame, rules: Sequence[Rule] | Rule, alias: str | None = None, rows: str | None = None
+) -> DataFrame:
+    """One row with one BIGINT count per rule, named after the rule (or ``alias``).
+
+    ``rows`` names a column that says how many rows each row of ``df`` stands for.
+    """
     if isinstance(rules, Rule):
         rules = [rules]
-    cols = [F.count_if(r.hit()).alias(alias if alias and len(rules) == 1 else r.name) for r in rules]
-    return df.agg(*cols)
+
+    def count(rule: Rule) -> Column:
+        return F.coalesce(F.sum(F.when(rule.hit(), F.col(rows))), F.lit(0)) if rows else F.count_if(rule.hit())
+
+    return df.agg(*[count(r).alias(alias if alias and len(rules) == 1 else r.name) for r in rules])
 
 
 def violations(df: DataFrame, rule: Rule, keep: Sequence[Column | str]) -> DataFrame:

@@ -123,8 +123,9 @@ ORDER_COUNT_CHECKS = (
 )
 # Those that give one row from the number of orders per id.
 ORDER_ID_CHECKS = ("duplicate_order_ids", "duplicate_order_rate")
-# Those that need only the number of lines per status.
-STATUS_CHECKS = {
+# Those that need only the number of lines per status and quantity.
+LINE_COUNT_CHECKS = {
+    "zero_quantity": orders.zero_quantity,
     "status_domain": orders.status_domain,
     "status_frequencies": orders.status_frequencies,
     "normalized_status_frequencies": orders.normalized_status_frequencies,
@@ -150,7 +151,7 @@ def _shared_checks(spark: SparkSession, root: str, path: str, pool: ThreadPoolEx
         "order_ids": order_counts(spark, root, ORDER_ID_CHECKS),
         "delivered": orders.delivered_counts(spark, root),
         "carriers": orders.carrier_frequencies(spark, root),
-        "statuses": orders.status_counts(spark, root),
+        "lines": orders.line_counts(spark, root),
     }
 
     def stored_counts(name: str) -> DataFrame:
@@ -163,7 +164,7 @@ def _shared_checks(spark: SparkSession, root: str, path: str, pool: ThreadPoolEx
         for row, checks in ((stored["orders"], ORDER_COUNT_CHECKS), (stored["order_ids"], ORDER_ID_CHECKS))
         for check in checks
     }
-    return found | {name: check(spark, root, stored["statuses"]) for name, check in STATUS_CHECKS.items()} | {
+    return found | {name: check(spark, root, stored["lines"]) for name, check in LINE_COUNT_CHECKS.items()} | {
         "carrier_frequencies": stored["carriers"],
         "carrier_spellings": orders.carrier_spellings(spark, root, counts=stored["carriers"]),
         "completeness_ranking": orders.completeness_ranking(spark, root, stored["delivered"]),

@@ -135,8 +135,10 @@ def negative_shipping(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def zero_quantity(spark: SparkSession, root: str) -> DataFrame:
-    return rules.count_violations(order_lines(spark, root), order_rules.zero_quantity(), "zero_quantity")
+def zero_quantity(spark: SparkSession, root: str, counts: DataFrame | None = None) -> DataFrame:
+    """Line rows whose quantity is zero; ``counts`` takes stored :func:`line_counts`."""
+    lines = counts or order_lines(spark, root)
+    return rules.count_violations(lines, order_rules.zero_quantity(), "zero_quantity", rows="count" if counts else None)
 
 
 def overlong_merchant_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -319,13 +321,13 @@ def carrier_spellings(
     )
 
 
-def status_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Line rows per raw status, from which all status checks can be answered."""
-    return categorical.value_counts(order_lines(spark, root), "item_status")
+def line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Line rows per raw status and quantity, from which all checks of these can be answered."""
+    return order_lines(spark, root).groupBy("item_status", "quantity").agg(F.count(F.lit(1)).alias("count"))
 
 
 def status_domain(spark: SparkSession, root: str, counts: DataFrame | None = None) -> DataFrame:
-    """Distinct raw statuses; ``counts`` takes stored :func:`status_counts`, here and below."""
+    """Distinct raw statuses; ``counts`` takes stored :func:`line_counts`, here and below."""
     return categorical.value_domain(counts or order_lines(spark, root), "item_status")
 
 

@@ -124,17 +124,17 @@ def test_audit_run_shares_its_counts(spark, sf001):
         assert got.columns == want.columns and sorted(got.collect()) == sorted(want.collect())
 
 
-def test_audit_run_counts_ids_statuses_and_carriers_once(spark, scratch):
+def test_audit_run_counts_ids_lines_and_carriers_once(spark, scratch):
     statuses = ["a_b_c", "a_b c", "a b_c", "a_b_c", "", None, None]
     made = [order(order_id=k, shipment_carrier=c) for k, c in (("1", "UPS"), ("1", "u.p.s"), ("2", "UPS"), (None, None), (None, "x"))]
-    full = write_tables(spark, scratch, orders=made, lines=[line(order_id="1", item_status=s) for s in statuses])
+    full = write_tables(spark, scratch, orders=made, lines=[line(order_id="1", item_status=s, quantity=q) for s in statuses for q in (0, 0, 3, None)])
     for root in (full, write_tables(spark, f"{scratch}/empty")):
         counts = jobs.order_counts(spark, root, jobs.ORDER_ID_CHECKS)
         assert len(set(re.findall(r"Relation \[.*", counts._jdf.queryExecution().optimizedPlan().toString()))) == 1
         jobs.order_audit_run(spark, root)
         written = f"{jobs.session.job_dir(spark, 'order_audit_run', root)}/run=latest"
-        assert spark.read.parquet(f"{written}/counts/statuses").count() == len(set(statuses)) * (root == full)
-        for name in (*jobs.ORDER_ID_CHECKS, *jobs.STATUS_CHECKS, "carrier_frequencies", "carrier_spellings"):
+        assert spark.read.parquet(f"{written}/counts/lines").count() == 3 * len(set(statuses)) * (root == full)
+        for name in (*jobs.ORDER_ID_CHECKS, *jobs.LINE_COUNT_CHECKS, "carrier_frequencies", "carrier_spellings"):
             want, got = jobs.AUDIT_RUN_CHECKS[name](spark, root), spark.read.parquet(f"{written}/checks/{name}")
             assert got.dtypes == want.dtypes and Counter(got.collect()) == Counter(want.collect())
 
