@@ -28,6 +28,14 @@ def child_weights(child: DataFrame, key: str, child_filter: Column) -> DataFrame
     )
 
 
+def filled_fields(df: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """``key`` and, for each other field, true where it has a value and else NULL.
+
+    Completeness needs no more, and a join moves it at a fraction of the size.
+    """
+    return df.select(key, *[F.when(F.col(f).isNotNull(), F.lit(True)).alias(f) for f in fields if f != key])
+
+
 def cohort_weights(parent: DataFrame, child: DataFrame, key: str, child_filter: Column, grain: str = "pair") -> DataFrame:
     """Parent rows of the population with a weight column ``__w``.
 

@@ -453,7 +453,8 @@ def delivered_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cohort_counts(spark: SparkSession, root: str, line_filter, grain: str = "pair") -> DataFrame:
-    weighted = completeness.cohort_weights(shop_orders(spark, root), order_lines(spark, root), KEY, line_filter, grain)
+    filled = completeness.filled_fields(shop_orders(spark, root), KEY, ORDER_FIELD_NAMES)
+    weighted = completeness.cohort_weights(filled, order_lines(spark, root), KEY, line_filter, grain)
     return completeness.weighted_counts(weighted, ORDER_FIELD_NAMES)
 
 

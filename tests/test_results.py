@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 import numpy as np
@@ -15,6 +16,7 @@ from plumbline.functions.numeric import percent_text
 from plumbline.plans import feed, jobs, models, orders, profiling
 
 from builders import T0, feed_row, line, order, write_tables
+from helpers import plan_metrics
 
 H = dt.timedelta(hours=1)
 
@@ -158,3 +160,19 @@ def test_audit_run_refuses_changed_tables(spark, scratch, change):
     pq.write_table(changed, f"{other}/shop_orders.parquet/part-0.parquet")
     with pytest.raises(Exception, match="total_cost"):
         jobs.order_audit_run(spark, other)
+
+
+def test_completeness_moves_no_values(spark, scratch):
+    # Made-up texts that can't be compressed, on every other order.
+    texts = [hashlib.sha512(str(i).encode()).hexdigest() * (i % 2) or None for i in range(2000)]
+    made = [order(order_id=str(i), address_to_region=t) for i, t in enumerate(texts)]
+    root = write_tables(spark, scratch, orders=made, lines=[line(order_id=str(i), item_status="shipment_delivered") for i in range(2000)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = orders.delivered_counts(spark, root)
+        assert sum(plan_metrics(counts, "shuffleBytesWritten")) < 64 * 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    row = counts.first()
+    assert (row["__n"], row["__nn_order_id"], row["__nn_address_to_region"], row["__nn_sub_plan"]) == (2000, 2000, 1000, 0)
